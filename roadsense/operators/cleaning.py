@@ -24,7 +24,7 @@ def dedup_rows(log: DataFrame) -> DataFrame:
     return log.dropDuplicates()
 
 
-def prepare_incidents(log: DataFrame, truthy: bool = False) -> DataFrame:
+def prepare_incidents(log: DataFrame, truthy: bool = False, dedup: bool = True) -> DataFrame:
     """Deduplicate, parse start times, add calendar fields and impact scores.
 
     ``start_time`` becomes ``timestamp_ntz`` (null for anything that is not
@@ -32,7 +32,7 @@ def prepare_incidents(log: DataFrame, truthy: bool = False) -> DataFrame:
     and ``month`` follow it.  ``impact_score`` uses the cause keywords and the
     closure bonus (see :func:`roadsense.functions.rules.impact_score`).
     """
-    d = dedup_rows(log)
+    d = dedup_rows(log) if dedup else log
     ts = parse_start_time("start_time")
     cols = [ts.alias("start_time") if c == "start_time" else F.col(c) for c in d.columns]
     out = d.select(*cols)

@@ -8,6 +8,8 @@ batch twice, or batches in any order, gives the same table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadsense.sources.tables import INCIDENT_COLUMNS
@@ -59,31 +61,37 @@ class CurrentIncidentTable:
     def _fs(self):
         return self._hpath(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def current_version(self) -> int | None:
+    def _commits(self) -> list[tuple[int, str]]:
         fs = self._fs()
-        commits = self._hpath(f"{self.path}/_commits")
-        if not fs.exists(commits):
-            return None
-        names = [st.getPath().getName() for st in fs.listStatus(commits)]
-        versions = [int(n) for n in names if n.isdigit()]
-        return max(versions) if versions else None
+        folder = self._hpath(f"{self.path}/_commits")
+        if not fs.exists(folder):
+            return []
+        out = []
+        for st in fs.listStatus(folder):
+            version, _, tag = st.getPath().getName().partition("-")
+            if version.isdigit() and tag:
+                out.append((int(version), tag))
+        return sorted(out)
 
-    def _commit(self, version: int) -> None:
-        self._fs().create(self._hpath(f"{self.path}/_commits/{version:06d}"), False).close()
+    def current_version(self) -> int | None:
+        commits = self._commits()
+        return commits[-1][0] if commits else None
 
     def read_table(self) -> DataFrame | None:
-        v = self.current_version()
-        if v is None:
+        commits = self._commits()
+        if not commits:
             return None
-        return self.spark.read.parquet(f"{self.path}/v{v:06d}")
+        version, tag = commits[-1]
+        return self.spark.read.parquet(f"{self.path}/v{version:06d}-{tag}")
 
     def apply(self, batch: DataFrame) -> int:
         """Merge one batch of log rows; returns the new snapshot version."""
         v = self.current_version()
         merged = merge_versions(self.read_table(), batch)
         nxt = 0 if v is None else v + 1
-        merged.write.mode("errorifexists").parquet(f"{self.path}/v{nxt:06d}")
-        self._commit(nxt)
+        tag = uuid.uuid4().hex
+        merged.write.mode("errorifexists").parquet(f"{self.path}/v{nxt:06d}-{tag}")
+        self._fs().create(self._hpath(f"{self.path}/_commits/{nxt:06d}-{tag}"), False).close()
         return nxt
 
     def read(self) -> DataFrame:
