@@ -23,6 +23,10 @@ LABEL = "requires_road_closure"
 # An edge weighs 0.7 x distance (km) + 0.3 x closure risk of the picked junction.
 DISTANCE_WEIGHT = 0.7
 RISK_WEIGHT = 0.3
+# Leftover vertices are compared with all vertices directly once that is at
+# most this many distance evaluations; the broadcast side is then the vertex
+# table, whose size is checked against this bound first.
+DIRECT_PAIRS = 2_000_000
 
 
 def junction_vertices(deduped: DataFrame) -> DataFrame:
@@ -46,8 +50,14 @@ def _grid_plan(vertices: DataFrame, k: int):
         return n, 0.0, 0.0, 1.0, 1.0, 1.0
     lat0, lat1, lon0, lon1 = (float(s[c]) for c in ("lat0", "lat1", "lon0", "lon1"))
     extent = max(lat1 - lat0, lon1 - lon0, 1e-9)
+    # Size cells from the central 98% of points so a few stray fixes (such as
+    # 0.0, 0.0) cannot make one cell swallow the whole city; they are found in
+    # later, larger rounds.
+    q = vertices.agg(F.percentile_approx("latitude", [0.01, 0.99], 10_000).alias("a"),
+                     F.percentile_approx("longitude", [0.01, 0.99], 10_000).alias("b")).first()
+    core = max(float(q["a"][1]) - float(q["a"][0]), float(q["b"][1]) - float(q["b"][0]), 1e-9)
     # Cells holding about k points each on average if points were uniform.
-    cell = max(extent * math.sqrt(max(k, 1) / max(n, 1)), 1e-6)
+    cell = max(core * math.sqrt(max(k, 1) / max(n, 1)), 1e-6)
     km_n, km_e = km_per_degree_bounds(lat0, lat1)
     return n, lat0, lon0, cell, extent, min(km_n, km_e)
 
@@ -73,9 +83,22 @@ def nearest_junctions(vertices: DataFrame, k: int = 10, exact: bool = True) -> D
         return spark.createDataFrame([], schema)
     need = min(k, n - 1)
     pending = _checkpoint(pts)
+    w = Window.partitionBy("junction").orderBy("distance_km", "neighbor")
     done = []
     size = cell
     while True:
+        left = pending.count()
+        if left == 0:
+            break
+        if left * n <= DIRECT_PAIRS:
+            # Few vertices left: compare them with every vertex directly (exact).
+            others = pts.select(F.col("junction").alias("neighbor"), F.col("latitude").alias("n_lat"),
+                                F.col("longitude").alias("n_lon"))
+            cand = (pending.join(F.broadcast(others), F.col("junction") != F.col("neighbor"))
+                    .select("junction", "neighbor",
+                            ellipsoid_km("latitude", "longitude", "n_lat", "n_lon").alias("distance_km")))
+            done.append(cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= need))
+            break
         covers_all = size >= extent
         cx = F.floor((F.col("latitude") - F.lit(lat0)) / F.lit(size)).cast("long")
         cy = F.floor((F.col("longitude") - F.lit(lon0)) / F.lit(size)).cast("long")
@@ -91,7 +114,6 @@ def nearest_junctions(vertices: DataFrame, k: int = 10, exact: bool = True) -> D
                 .where(F.col("junction") != F.col("neighbor"))
                 .select("junction", "neighbor",
                         ellipsoid_km("latitude", "longitude", "n_lat", "n_lon").alias("distance_km")))
-        w = Window.partitionBy("junction").orderBy("distance_km", "neighbor")
         top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= need)
         stats = top.groupBy("junction").agg(F.count(F.lit(1)).alias("found"),
                                             F.max("distance_km").alias("kth"))
@@ -106,7 +128,7 @@ def nearest_junctions(vertices: DataFrame, k: int = 10, exact: bool = True) -> D
         finished = _checkpoint(finished)
         done.append(top.join(finished, "junction", "left_semi"))
         pending = _checkpoint(pending.join(finished, "junction", "left_anti"))
-        if covers_all or pending.isEmpty():
+        if covers_all:
             break
         size *= 2
     out = done[0]
