@@ -50,12 +50,12 @@ def _grid_plan(vertices: DataFrame, k: int):
         return n, 0.0, 0.0, 1.0, 1.0, 1.0
     lat0, lat1, lon0, lon1 = (float(s[c]) for c in ("lat0", "lat1", "lon0", "lon1"))
     extent = max(lat1 - lat0, lon1 - lon0, 1e-9)
-    # Size cells from the central 98% of points so a few stray fixes (such as
-    # 0.0, 0.0) cannot make one cell swallow the whole city; they are found in
-    # later, larger rounds.
-    q = vertices.agg(F.percentile_approx("latitude", [0.01, 0.99], 10_000).alias("a"),
-                     F.percentile_approx("longitude", [0.01, 0.99], 10_000).alias("b")).first()
-    core = max(float(q["a"][1]) - float(q["a"][0]), float(q["b"][1]) - float(q["b"][0]), 1e-9)
+    # Size cells from the interquartile box (twice its side spans a uniform
+    # spread) so stray fixes, such as means pulled towards 0.0, 0.0, cannot
+    # make one cell swallow the whole city; they are found in later rounds.
+    q = vertices.agg(F.percentile_approx("latitude", [0.25, 0.75], 10_000).alias("a"),
+                     F.percentile_approx("longitude", [0.25, 0.75], 10_000).alias("b")).first()
+    core = 2 * max(float(q["a"][1]) - float(q["a"][0]), float(q["b"][1]) - float(q["b"][0]), 1e-9)
     # Cells holding about k points each on average if points were uniform.
     cell = max(core * math.sqrt(max(k, 1) / max(n, 1)), 1e-6)
     km_n, km_e = km_per_degree_bounds(lat0, lat1)
@@ -114,7 +114,7 @@ def nearest_junctions(vertices: DataFrame, k: int = 10, exact: bool = True) -> D
                 .where(F.col("junction") != F.col("neighbor"))
                 .select("junction", "neighbor",
                         ellipsoid_km("latitude", "longitude", "n_lat", "n_lon").alias("distance_km")))
-        top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= need)
+        top = _checkpoint(cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= need))
         stats = top.groupBy("junction").agg(F.count(F.lit(1)).alias("found"),
                                             F.max("distance_km").alias("kth"))
         bound_km = size * km_per_deg
@@ -124,7 +124,6 @@ def nearest_junctions(vertices: DataFrame, k: int = 10, exact: bool = True) -> D
             finished = stats.where((F.col("found") >= need) & (F.col("kth") < F.lit(bound_km))).select("junction")
         else:
             finished = stats.where(F.col("found") >= need).select("junction")
-        top = _checkpoint(top)
         finished = _checkpoint(finished)
         done.append(top.join(finished, "junction", "left_semi"))
         pending = _checkpoint(pending.join(finished, "junction", "left_anti"))
