@@ -186,25 +186,28 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
     Min-label propagation with pointer jumping: each round a vertex takes the
     smallest label among itself and its neighbours, then the label of that
-    label.  Rounds grow with the logarithm of the component diameter.
+    label.  Each round is written to the job's round store and carries a
+    ``changed`` flag, so convergence is read from the written round.
     """
-    arcs = both_directions(edges).select("src", "dst")
-    labels = _checkpoint(vertices.select("junction", F.col("junction").alias("label")))
+    from roadsense.operators.iterate import RoundStore
+    store = RoundStore(vertices.sparkSession, "components")
+    arcs = store.save(both_directions(edges).select("src", "dst"), "arcs")
+    labels = store.save(vertices.select("junction", F.col("junction").alias("label")))
     for _ in range(max_rounds):
         via = (arcs.join(labels.withColumnRenamed("junction", "dst").withColumnRenamed("label", "nl"), "dst")
                .groupBy("src").agg(F.min("nl").alias("nl")).withColumnRenamed("src", "junction"))
         step = (labels.join(via, "junction", "left")
-                .select("junction", F.least("label", F.coalesce("nl", "label")).alias("m")))
+                .select("junction", "label", F.least("label", F.coalesce("nl", "label")).alias("m")))
         jumped = (step.join(step.select(F.col("junction").alias("m"), F.col("m").alias("mm")), "m", "left")
-                  .select("junction", F.least("m", F.coalesce("mm", "m")).alias("label")))
-        jumped = _checkpoint(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "junction")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+                  .select("junction", F.least("m", F.coalesce("mm", "m")).alias("new"), "label"))
+        labels = store.save(jumped.select("junction", F.col("new").alias("label"),
+                                          (F.col("new") != F.col("label")).alias("changed")))
+        if labels.where("changed").isEmpty():
             break
+        labels = labels.drop("changed")
     else:
         raise RuntimeError("connected components did not converge")
+    labels = labels.drop("changed")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
     return labels.join(sizes, "label").select("junction", F.col("label").alias("component"), "component_size")
 

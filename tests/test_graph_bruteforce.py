@@ -24,3 +24,30 @@ def test_grid_knn_matches_brute_force(spark, monkeypatch, direct_pairs):
     for a, la, lo in pts:
         exp = sorted((ellipsoid_km_py(la, lo, lb, ob), b) for b, lb, ob in pts if b != a)[:10]
         assert [b for _, b in exp] == [b for _, b in sorted(got[a])], a
+
+
+def test_components_match_union_find(spark):
+    rnd = random.Random(11)
+    # Made-up junctions in three far-apart clusters, so k = 3 links never cross clusters.
+    pts = []
+    for c, (la, lo) in enumerate([(21.0, 79.0), (22.0, 80.0), (23.0, 81.0)]):
+        pts += [(f"C{c}-{i:02d}", la + rnd.random() * 0.01, lo + rnd.random() * 0.01) for i in range(25)]
+    v = spark.createDataFrame([(a, b, c, 0.0) for a, b, c in pts],
+                              "junction string, latitude double, longitude double, risk double")
+    edges = graph.undirected_edges(graph.pick_weights(graph.nearest_junctions(v, k=3), v))
+    parent = {p[0]: p[0] for p in pts}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for r in edges.collect():
+        a, b = find(r.src), find(r.dst)
+        parent[max(a, b)] = min(a, b)
+    groups = {}
+    for name in parent:
+        groups.setdefault(find(name), []).append(name)
+    expected = {n: (min(g), len(g)) for g in groups.values() for n in g}
+    got = {r.junction: (r.component, r.component_size) for r in graph.connected_components(v, edges).collect()}
+    assert got == expected
