@@ -37,4 +37,16 @@ class RoundStore:
             self._written.append(path)
             while len(self._written) > self.keep:
                 self._delete(self._written.pop(0))
+        self._last_path = path
         return out
+
+    def save_with_path(self, df: DataFrame, name: str) -> tuple[DataFrame, str]:
+        """Write ``df`` (never removed automatically) and return it with its path."""
+        out = self.save(df, name)
+        return out, self._last_path
+
+    def discard(self, path: str) -> None:
+        """Remove a folder this store wrote in this run; other paths are refused."""
+        if not path.startswith(self.root + "/"):
+            raise ValueError("a round store only removes what it wrote")
+        self._delete(path)
