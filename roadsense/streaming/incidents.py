@@ -28,7 +28,9 @@ def read_incident_stream(spark: SparkSession, source_dir: str, glob: str = "*.pa
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Incident-log files arriving in ``source_dir`` as a stream, with the fixed schema."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    reader = spark.readStream.schema(INCIDENT_LOG_SCHEMA).option("pathGlobFilter", glob)
+    # Batches may land as files or as folders of files under the landing folder.
+    reader = (spark.readStream.schema(INCIDENT_LOG_SCHEMA).option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)
