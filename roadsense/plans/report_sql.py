@@ -163,3 +163,13 @@ LATEST_INCIDENT_VERSIONS = """SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY reported_at DESC) AS rn,
          CAST(count(DISTINCT reported_at) OVER (PARTITION BY incident_id) AS INTEGER) AS version_count
   FROM incident_log) WHERE rn = 1"""
+PREPARE_INCIDENTS = f"WITH {PREPARED} SELECT * FROM processed"
+HOURLY_JUNCTION_COUNTS = f"""WITH {DEDUP}, p AS (
+  SELECT junction, requires_road_closure, reported_at,
+         timezone('UTC', CASE WHEN regexp_full_match(start_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                          THEN try_strptime(start_time, '%Y-%m-%d %H:%M:%S') END) AS st
+  FROM deduped)
+SELECT junction, date_trunc('hour', st) AS window_start, CAST(count(*) AS BIGINT) AS incidents,
+  CAST(count(*) FILTER (WHERE requires_road_closure) AS BIGINT) AS closures
+FROM p WHERE junction IS NOT NULL AND st IS NOT NULL AND reported_at <= st + INTERVAL 24 HOUR
+GROUP BY 1, 2"""

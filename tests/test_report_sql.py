@@ -40,6 +40,11 @@ CASES = [
     (graph_jobs.route_request_distances, sql.ROUTE_REQUEST_DISTANCES, False),
     (model_jobs.closure_feature_table, sql.CLOSURE_FEATURE_TABLE, False),
     (stream_jobs.latest_incident_versions, sql.LATEST_INCIDENT_VERSIONS, False),
+    (reports.prepare_incidents, sql.PREPARE_INCIDENTS, False),
+    (stream_jobs.stream_prepare_incidents, sql.PREPARE_INCIDENTS, False),
+    (stream_jobs.stream_zone_risk_scores, sql.ZONE_RISK_SCORES, False),
+    (stream_jobs.stream_latest_incident_versions, sql.LATEST_INCIDENT_VERSIONS, False),
+    (stream_jobs.stream_hourly_junction_counts, sql.HOURLY_JUNCTION_COUNTS, False),
 ]
 
 
