@@ -8,9 +8,10 @@ folders under the shared checkpoint root; pass the same ones again to resume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from roadsense.operators import graph, sketches
+from roadsense.operators import sketches
+from roadsense.operators.versions import CurrentIncidentTable
 from roadsense.operators.cleaning import dedup_rows
 from roadsense.plans.model_jobs import closure_model
 from roadsense.session import fresh_dir
@@ -71,8 +72,6 @@ def latest_incident_versions(spark, data_dir, out_dir=None, batches: int = 3) ->
     The log is cut at reported_at quantiles into ``batches`` slices that are
     merged one after another, as later log batches would be.
     """
-    from pyspark.sql import functions as F
-    from roadsense.operators.versions import CurrentIncidentTable
     log = read_incident_log(spark, data_dir)
     table = CurrentIncidentTable(spark, out_dir or fresh_dir(spark, "latest_versions"))
     qs = [i / batches for i in range(1, batches)]
