@@ -7,8 +7,6 @@ it is missing).
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadsense.functions.calendar import SERVE_PEAK_HOURS, TRAIN_PEAK_HOURS, peak_flag, weekend_flag

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadsense.operators import sketches
 from roadsense.operators.versions import CurrentIncidentTable
-from roadsense.operators.cleaning import dedup_rows
 from roadsense.plans.model_jobs import closure_model
 from roadsense.session import fresh_dir
 from roadsense.sources.tables import read_incident_log, table_path
