@@ -46,6 +46,11 @@ def prepare_incidents(log: DataFrame, truthy: bool = False, dedup: bool = True)
     ).withColumn("impact_category", impact_category("impact_score"))
 
 
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Column names with surrounding spaces removed and lower-cased."""
+    return df.toDF(*[c.strip().lower() for c in df.columns])
+
+
 def table_profile(log: DataFrame) -> DataFrame:
     """Raw rows, rows left after exact duplicates are removed, and the column list.
 

@@ -79,3 +79,13 @@ def read_event_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "route_requests")
+
+
+def event_requests_from_records(spark: SparkSession, records: list[dict]) -> DataFrame:
+    """Literal events (dicts of the request columns) as an event-request table.
+
+    Missing keys become nulls; the table has the fixed request schema.
+    """
+    names = [f.name for f in EVENT_REQUESTS_SCHEMA.fields]
+    rows = [tuple(r.get(n) for n in names) for r in records]
+    return spark.createDataFrame(rows, EVENT_REQUESTS_SCHEMA)

@@ -107,3 +107,15 @@ def test_tiny_graph_routes(spark):
     dash = {r.request_id: r for r in routing.dashboard_routes(edges, v, req).collect()}
     assert dash[1].junction_count == 3 and dash[1].delay_reduction_pct == 5.25
     assert dash[2].junction_count == 1 and dash[2].delay_reduction_pct == 0.0
+
+
+def test_literal_events_and_name_normalisation(spark):
+    from roadsense.operators.cleaning import normalize_columns
+    from roadsense.sources.tables import event_requests_from_records
+    # A made-up what-if event.
+    ev = event_requests_from_records(spark, [{"request_id": 1, "event_type": "planned", "hour": 18,
+                                               "day_name": "Saturday", "is_weekend": 1}])
+    r = ev.first()
+    assert r.request_id == 1 and r.hour == 18 and r.zone is None and len(ev.columns) == 14
+    df = spark.createDataFrame([(1, 2)], "` Zone ` int, `Junction` int")
+    assert normalize_columns(df).columns == ["zone", "junction"]
