@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsense.llm import bpe, quality_rules
+from roadsense.llm import bpe, quality_neighbours, quality_rules, token_counts, url_filter
 from roadsense.llm.decontaminate import find_contamination
 from roadsense.llm.line_dedup import LineIndex
 from roadsense.llm.near_duplicates import near_duplicate_groups
+from roadsense.llm.personal_data import BASE, find_personal_data
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +68,50 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = quality_rules.learn_from_labels(docs, _for_learning(_table(spark, data_dir, "labels")))
     return quality_rules.judge(docs, rules).select(
         "doc_id", *(f"judged.{c}" for c in quality_rules.COUNTS[:5]), "judged.base_failed", "judged.kept", "judged.rule")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality by its nearest labelled neighbours; every fifth id is held out from these."""
+    docs = _table(spark, data_dir, "documents")
+    model = quality_neighbours.fit_neighbours(docs, _for_learning(_table(spark, data_dir, "labels")))
+    return quality_neighbours.score_quality(docs, model).select(
+        "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+#: What the URL job lets through and keeps out.
+URL_RULES = [
+    url_filter.Rule("allow", "org"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path and verdict of every page's URL."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES).select("page_id", "url_filter.*")
+
+
+def piece_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Words and unigram tokens of every document, to size a training run."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counter = spark.sparkContext.broadcast(token_counts.PieceCounter(token_counts.load_scores(path)))
+    return _table(spark, data_dir, "documents").select(
+        "doc_id", token_counts.count_tokens("text", counter).alias("c")).select("doc_id", "c.*")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = find_personal_data(_table(spark, data_dir, "documents")).select("doc_id", "spans")
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, BASE), _sha256(listed(base)).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
