@@ -60,7 +60,7 @@ def _mod97(iban: Column) -> Column:
         code = F.ascii(c)
         return F.when(code < 58, (total * 10 + code - 48) % 97).otherwise((total * 100 + code - 55) % 97)
 
-    return F.aggregate(F.split(turned, "(?!^)"), F.lit(0), add)
+    return F.aggregate(F.regexp_extract_all(turned, F.lit("."), F.lit(0)), F.lit(0), add)
 
 
 def confirmed(kind: str, text: Column) -> Column:

@@ -90,7 +90,7 @@ class Neighbours:
             for rows in np.array_split(some, len(some) // 512 + 1):
                 cosines = _unit(_unit(terms[rows] * self.weights) @ self.directions) @ self.vectors.T
                 nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-                votes = np.clip(np.take_along_axis(cosines, nearest, 1), 1e-3, 1) ** SHARPNESS
+                votes = np.clip(np.take_along_axis(cosines, nearest, 1).astype(np.float64), 0.01, 1) ** SHARPNESS
                 scores[first + rows] = np.clip((votes * self.labels[nearest]).sum(1) / votes.sum(1), 0, 1)
         return pa.array(scores)
 
@@ -105,8 +105,8 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     def terms(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for _, block in count_terms(texts) for row in block], pa.binary())
 
-    rows = (docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id"))
-            .select("_id", "_label", F.arrow_udf(terms, "binary")(text_col).alias("terms")).toArrow())
+    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
+            .select("_id", "_label", F.arrow_udf(terms, "binary")("_text").alias("terms")).toArrow())
     rows = rows.sort_by("_id")  # the order of arrival must not matter
     found = np.frombuffer(b"".join(rows["terms"].to_pylist()), np.float32).reshape(-1, TERMS)
     return Neighbours.fit(found, rows["_label"].to_numpy())

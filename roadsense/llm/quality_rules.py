@@ -168,7 +168,8 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
               .select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(max_rows))
-    counts = docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id")).select("_label", text_counts(text_col).alias("c"))
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    counts = texts.join(F.broadcast(chosen), "_id").select("_label", text_counts("_text").alias("c"))
     rows = counts.select((F.col("_label") == 0).alias("bad"), *(share(F.col("c"), k).alias(k) for k in SHARES)).toPandas()
     rows = rows.sort_values(list(rows.columns), ignore_index=True)  # the order of arrival must not matter
     return learn_rules({k: rows[k].to_numpy(float) for k in SHARES}, rows["bad"].to_numpy(bool))
