@@ -12,16 +12,20 @@ from roadsense.functions.calendar import day_name_of, hour_of, month_name_of
 from roadsense.functions.rules import impact_category, impact_score
 from roadsense.functions.timeparse import parse_start_time
 
+COPY_KEY = ["incident_id", "reported_at"]
 PROCESSED_EXTRA = ["hour", "day_name", "month", "impact_score", "impact_category"]
 
 
-def dedup_rows(log: DataFrame) -> DataFrame:
-    """Rows equal in every column (nulls equal to nulls) count once.
+def dedup_rows(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Rows that are copies of one delivery count once.
 
-    A hash aggregate on all columns: map-side partial dedup, then one shuffle
-    whose hash spreads over every column, so a busy key never lands on one task.
+    With ``columns``, only these and the copy key are read and shuffled: rows of the
+    log that are equal in incident_id and reported_at are copies.  Otherwise rows equal
+    in every column are.  A hash aggregate drops copies before the shuffle, too.
     """
-    return log.dropDuplicates()
+    if columns is not None:
+        log = log.select(*dict.fromkeys([*COPY_KEY, *columns]))
+    return log.distinct()
 
 
 def prepare_incidents(log: DataFrame, truthy: bool = False, dedup: bool = True) -> DataFrame:

@@ -81,16 +81,16 @@ def score_cumulatives(scored: DataFrame, score: str, actual: str) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame, score: str, actual: str) -> DataFrame:
-    """Exact area under the ROC curve; tied scores count one half."""
+    """Exact area under the ROC curve; tied scores count one half; null unless both classes occur."""
     cum = score_cumulatives(scored, score, actual)
     return cum.agg(
-        (F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0))
-         / (F.first("P") * F.first("N"))).alias("roc_auc"))
+        F.try_divide(F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / 2.0)),
+                     F.first("P").cast("double") * F.first("N")).alias("roc_auc"))
 
 
 def roc_curve(scored: DataFrame, score: str, actual: str) -> DataFrame:
     """(threshold, fpr, tpr) for each distinct score, predicting 1 at or above it."""
     cum = score_cumulatives(scored, score, actual)
     return cum.select(F.col("s").alias("threshold"),
-                      (F.col("neg_at_or_above") / F.col("N")).alias("fpr"),
-                      (F.col("pos_at_or_above") / F.col("P")).alias("tpr"))
+                      F.try_divide("neg_at_or_above", "N").alias("fpr"),
+                      F.try_divide("pos_at_or_above", "P").alias("tpr"))

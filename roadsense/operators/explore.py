@@ -6,9 +6,9 @@ Values compare exactly: case, spaces and Unicode matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from roadsense.functions.calendar import DAY_NAMES
+from roadsense.functions.calendar import DAY_NAMES, SERVE_PEAK_HOURS
 
 
 def counts_by(df: DataFrame, key: str, out: str = "incidents") -> DataFrame:
@@ -108,3 +108,19 @@ def dimension_values(processed: DataFrame, dims=DIMENSIONS) -> DataFrame:
 
 def mean_location(df: DataFrame) -> DataFrame:
     return df.agg(F.avg("latitude").alias("mean_latitude"), F.avg("longitude").alias("mean_longitude"))
+
+
+def zone_peak_load(processed: DataFrame) -> DataFrame:
+    """Two rows per zone, peak and off-peak, with counts and incidents per clock hour of the period."""
+    peak = F.col("hour").isin(*SERVE_PEAK_HOURS)
+
+    def period(name: str, inside: Column, hours: int) -> Column:
+        incidents = F.count_if(inside)
+        return F.struct(F.lit(name).alias("period"), incidents.alias("incidents"),
+                        F.count_if(inside & F.col("requires_road_closure")).alias("closures"),
+                        (incidents / hours).alias("incidents_per_clock_hour"))
+
+    busy = len(SERVE_PEAK_HOURS)
+    return (processed.where(F.col("zone").isNotNull()).groupBy("zone")
+            .agg(F.array(period("peak", peak, busy), period("off-peak", ~peak, 24 - busy)).alias("periods"))
+            .select("zone", F.inline("periods")))

@@ -27,6 +27,13 @@ def require_columns(df: DataFrame, columns, what: str = "input") -> None:
         raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+def add_flags(processed: DataFrame, peak_hours=TRAIN_PEAK_HOURS, trim_day: bool = False) -> DataFrame:
+    """Every row with its weekend and peak-hour flags, labelled or not."""
+    require_columns(processed, [c for c in FEATURES if c not in ("is_weekend", "is_peak_hour")])
+    return processed.withColumns({"is_weekend": weekend_flag("day_name", trim=trim_day),
+                                  "is_peak_hour": peak_flag("hour", peak_hours)})
+
+
 def closure_features(processed: DataFrame, peak_hours=TRAIN_PEAK_HOURS, trim_day: bool = False,
                      keep_all: bool = False) -> DataFrame:
     """Labelled rows with the twelve features; flags derived from day and hour.
@@ -34,10 +41,8 @@ def closure_features(processed: DataFrame, peak_hours=TRAIN_PEAK_HOURS, trim_day
     Nothing is filled or trimmed here (``trim_day`` only affects the weekend
     flag).  With ``keep_all`` every input column is carried along.
     """
-    require_columns(processed, ["hour", "day_name", LABEL] + [c for c in FEATURES if c not in ("is_weekend", "is_peak_hour")])
-    rows = processed.where(F.col(LABEL).isNotNull()).withColumns({
-        "is_weekend": weekend_flag("day_name", trim=trim_day),
-        "is_peak_hour": peak_flag("hour", peak_hours)})
+    require_columns(processed, [LABEL])
+    rows = add_flags(processed.where(F.col(LABEL).isNotNull()), peak_hours, trim_day)
     if keep_all:
         return rows
     return rows.select(*KEYS, *FEATURES, LABEL)

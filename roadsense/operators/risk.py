@@ -6,7 +6,7 @@ still count as incidents.  Rates are 100 times the mean, rounded half to even.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from roadsense.functions.rounding import round_even
 
@@ -81,3 +81,18 @@ def zone_monthly_trend(processed: DataFrame) -> DataFrame:
 def zone_impact_mix(processed: DataFrame) -> DataFrame:
     return (processed.where(F.col("zone").isNotNull() & F.col("impact_category").isNotNull())
             .groupBy("zone", "impact_category").agg(F.count(F.lit(1)).cast("long").alias("incidents")))
+
+
+def junction_hotspot_trend(processed: DataFrame) -> DataFrame:
+    """Closure rate per junction and month, and its change from the calendar month before."""
+    month = F.trunc("start_time", "month")
+    rates = (processed.where(F.col("junction").isNotNull() & F.col("start_time").isNotNull())
+             .groupBy("junction", month.alias("month"))
+             .agg(F.count("*").alias("incidents"), F.count_if(F.col(LABEL)).alias("closures"),
+                  (100 * F.avg(label01())).alias("closure_rate_pct")))
+    by_month = Window.partitionBy("junction").orderBy("month")
+    previous = F.when(F.lag("month").over(by_month) == F.add_months("month", -1), F.lag("closure_rate_pct").over(by_month))
+    change = F.col("closure_rate_pct") - F.col("previous_rate_pct")
+    return rates.withColumn("previous_rate_pct", previous).select(
+        "junction", F.date_format("month", "yyyy-MM").alias("year_month"), "incidents", "closures", "closure_rate_pct",
+        "previous_rate_pct", change.alias("change_pct_points"), (change > 0).alias("getting_worse"))

@@ -14,7 +14,7 @@ BUSIEST_JUNCTION = "Clocktower Circle"
 
 
 def _deduped(spark, data_dir):
-    return dedup_rows(read_incident_log(spark, data_dir))
+    return dedup_rows(read_incident_log(spark, data_dir), ["junction", "latitude", "longitude", "requires_road_closure"])
 
 
 def _graph(spark, data_dir, k: int = 10):
@@ -81,3 +81,9 @@ def plan_diversions(spark, data_dir, out_dir: str | None = None):
 def dashboard_route_summary(spark, data_dir):
     vertices, edges = _graph(spark, data_dir)
     return routing.dashboard_routes(edges, vertices, read_route_requests(spark, data_dir))
+
+
+def route_request_feasibility(spark, data_dir):
+    """Whether a path can exist for each route request: both ends are junctions of one component."""
+    parts = junction_graph_components(spark, data_dir)
+    return routing.request_feasibility(read_route_requests(spark, data_dir), parts)

@@ -14,10 +14,12 @@ from roadsense.operators import evaluation, features, model as closure, resource
 from roadsense.operators.cleaning import dedup_rows, prepare_incidents
 from roadsense.session import fresh_dir, shared_root
 from roadsense.sources import model_store
-from roadsense.sources.tables import read_event_requests, read_incident_log, table_path
+from roadsense.sources.tables import read_event_requests, read_incident_log, require_stored, table_path
 
 LABEL = features.LABEL
 PROBABILITY = "closure_probability"
+#: Columns of the log that hold the label or that features come from.
+LOGGED_FEATURES = ["event_type", "event_cause", "zone", "junction", "priority", "start_time", "latitude", "longitude", LABEL]
 _LOADED: dict[str, tuple] = {}
 
 
@@ -26,6 +28,7 @@ def _processed(spark, data_dir):
 
 
 def _labelled(spark, data_dir, peak_hours=TRAIN_PEAK_HOURS, trim_day=False, keep_all=False):
+    require_stored(spark, data_dir, "incident_log", LOGGED_FEATURES)
     return features.closure_features(_processed(spark, data_dir), peak_hours, trim_day, keep_all)
 
 
@@ -227,16 +230,15 @@ def feedback_learning_reports(spark, data_dir, out_dir: str | None = None):
 
 
 def _event_rows(spark, data_dir) -> DataFrame:
-    events = read_event_requests(spark, data_dir)
-    features.require_columns(events, features.FEATURES, "event batch")
-    return events
+    require_stored(spark, data_dir, "event_requests", features.FEATURES)
+    return read_event_requests(spark, data_dir)
 
 
 def recommend_resources(spark, data_dir) -> DataFrame:
     """Scored event requests with tiers and zone-scaled police and barricade counts."""
     pipeline, _ = closure_model(spark, data_dir)
     scored = closure.score(pipeline, _event_rows(spark, data_dir), PROBABILITY)
-    multipliers = risk.zone_multipliers(dedup_rows(read_incident_log(spark, data_dir)))
+    multipliers = risk.zone_multipliers(dedup_rows(read_incident_log(spark, data_dir), ["zone", LABEL]))
     return resources.recommendations(scored, multipliers, PROBABILITY)
 
 

@@ -173,3 +173,25 @@ SELECT junction, date_trunc('hour', st) AS window_start, CAST(count(*) AS BIGINT
   CAST(count(*) FILTER (WHERE requires_road_closure) AS BIGINT) AS closures
 FROM p WHERE junction IS NOT NULL AND st IS NOT NULL AND reported_at <= st + INTERVAL 24 HOUR
 GROUP BY 1, 2"""
+
+ZONE_PEAK_LOAD = f"""WITH {PREPARED},
+periods AS (SELECT * FROM (VALUES ('peak', true, 7), ('off-peak', false, 17)) AS p(period, peak, hours)),
+zones AS (SELECT DISTINCT zone FROM processed WHERE zone IS NOT NULL)
+SELECT zone, period, count(i.hour) AS incidents,
+       count(*) FILTER (WHERE i.hour IS NOT NULL AND i.requires_road_closure) AS closures,
+       count(i.hour) / hours AS incidents_per_clock_hour
+FROM zones CROSS JOIN periods
+LEFT JOIN (SELECT zone, hour, requires_road_closure, hour IN (8, 9, 10, 17, 18, 19, 20) AS peak FROM processed) i
+  USING (zone, peak)
+GROUP BY zone, period, hours"""
+
+JUNCTION_HOTSPOT_TREND = f"""WITH {PREPARED},
+rates AS (
+  SELECT junction, date_trunc('month', start_time) AS month, count(*) AS incidents,
+         count(*) FILTER (WHERE requires_road_closure) AS closures,
+         100 * avg(CAST(requires_road_closure AS INTEGER)) AS closure_rate_pct
+  FROM processed WHERE junction IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL)
+SELECT r.junction, strftime(r.month, '%Y-%m') AS year_month, r.incidents, r.closures, r.closure_rate_pct,
+       p.closure_rate_pct AS previous_rate_pct, r.closure_rate_pct - p.closure_rate_pct AS change_pct_points,
+       r.closure_rate_pct > p.closure_rate_pct AS getting_worse
+FROM rates r LEFT JOIN rates p ON p.junction = r.junction AND p.month = r.month - INTERVAL 1 MONTH"""

@@ -9,9 +9,18 @@ from roadsense.sources.csv_exchange import read_csv, write_csv
 from roadsense.sources.tables import INCIDENT_LOG_SCHEMA, read_incident_log
 from roadsense.session import fresh_dir
 
+LABEL = risk.LABEL
 
-def _deduped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.dedup_rows(read_incident_log(spark, data_dir))
+
+def _deduped(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The log without copies: the given columns, or all."""
+    return cleaning.dedup_rows(read_incident_log(spark, data_dir), list(columns) or None)
+
+
+def _timed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Processed incidents with the given columns beside the calendar and impact ones."""
+    rows = _deduped(spark, data_dir, "start_time", "event_cause", LABEL, *columns)
+    return cleaning.prepare_incidents(rows, dedup=False)
 
 
 def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,87 +41,87 @@ def null_profile(spark, data_dir):
 
 
 def top_causes(spark, data_dir, k: int = 15):
-    return explore.top_counts(_deduped(spark, data_dir), "event_cause", k)
+    return explore.top_counts(_deduped(spark, data_dir, "event_cause"), "event_cause", k)
 
 
 def incidents_by_zone(spark, data_dir):
-    return explore.counts_by(_deduped(spark, data_dir), "zone")
+    return explore.counts_by(_deduped(spark, data_dir, "zone"), "zone")
 
 
 def top_junctions(spark, data_dir, k: int = 15):
-    return explore.top_counts(_deduped(spark, data_dir), "junction", k)
+    return explore.top_counts(_deduped(spark, data_dir, "junction"), "junction", k)
 
 
 def incidents_by_hour(spark, data_dir):
-    return explore.incidents_by_hour(_processed(spark, data_dir))
+    return explore.incidents_by_hour(_timed(spark, data_dir))
 
 
 def incidents_by_weekday(spark, data_dir):
-    return explore.incidents_by_weekday(_processed(spark, data_dir))
+    return explore.incidents_by_weekday(_timed(spark, data_dir))
 
 
 def weekday_hour_counts(spark, data_dir):
-    return explore.weekday_hour_counts(_processed(spark, data_dir))
+    return explore.weekday_hour_counts(_timed(spark, data_dir))
 
 
 def closure_value_counts(spark, data_dir):
-    return explore.closure_value_counts(_deduped(spark, data_dir))
+    return explore.closure_value_counts(_deduped(spark, data_dir, LABEL))
 
 
 def cause_zone_crosstab(spark, data_dir, k: int = 10):
-    return explore.cause_zone_crosstab(_deduped(spark, data_dir), k)
+    return explore.cause_zone_crosstab(_deduped(spark, data_dir, "event_cause", "zone"), k)
 
 
 def impact_category_counts(spark, data_dir):
-    return explore.impact_category_counts(_processed(spark, data_dir))
+    return explore.impact_category_counts(_timed(spark, data_dir))
 
 
 def overview_kpis(spark, data_dir):
-    return explore.overview_kpis(_deduped(spark, data_dir))
+    return explore.overview_kpis(_deduped(spark, data_dir, "junction", "zone", LABEL))
 
 
 def dimension_values(spark, data_dir):
-    return explore.dimension_values(_processed(spark, data_dir))
+    return explore.dimension_values(_timed(spark, data_dir, "event_type", "zone", "junction", "priority"))
 
 
 def mean_location(spark, data_dir):
-    return explore.mean_location(_deduped(spark, data_dir))
+    return explore.mean_location(_deduped(spark, data_dir, "latitude", "longitude"))
 
 
 def zone_risk_scores(spark, data_dir):
-    return risk.zone_risk_scores(_deduped(spark, data_dir))
+    return risk.zone_risk_scores(_deduped(spark, data_dir, "zone", LABEL))
 
 
 def junction_risk_scores(spark, data_dir):
-    return risk.junction_risk_scores(_deduped(spark, data_dir))
+    return risk.junction_risk_scores(_deduped(spark, data_dir, "junction", LABEL))
 
 
 def top_risk_zones(spark, data_dir, k: int = 10):
-    return risk.top_risk_zones(_deduped(spark, data_dir), k)
+    return risk.top_risk_zones(_deduped(spark, data_dir, "zone", LABEL), k)
 
 
 def top_risk_junctions(spark, data_dir, k: int = 10):
-    return risk.top_risk_junctions(_deduped(spark, data_dir), k)
+    return risk.top_risk_junctions(_deduped(spark, data_dir, "junction", LABEL), k)
 
 
 def zone_closure_multipliers(spark, data_dir):
-    return risk.zone_multipliers(_deduped(spark, data_dir))
+    return risk.zone_multipliers(_deduped(spark, data_dir, "zone", LABEL))
 
 
 def cause_closure_rates(spark, data_dir):
-    return risk.cause_closure_rates(_deduped(spark, data_dir))
+    return risk.cause_closure_rates(_deduped(spark, data_dir, "event_cause", LABEL))
 
 
 def zone_hour_closure_rates(spark, data_dir):
-    return risk.zone_hour_closure_rates(_processed(spark, data_dir))
+    return risk.zone_hour_closure_rates(_timed(spark, data_dir, "zone"))
 
 
 def zone_monthly_trend(spark, data_dir):
-    return risk.zone_monthly_trend(_processed(spark, data_dir))
+    return risk.zone_monthly_trend(_timed(spark, data_dir, "zone"))
 
 
 def zone_impact_mix(spark, data_dir):
-    return risk.zone_impact_mix(_processed(spark, data_dir))
+    return risk.zone_impact_mix(_timed(spark, data_dir, "zone"))
 
 
 def ingest_quality_summary(spark, data_dir):
@@ -120,19 +129,19 @@ def ingest_quality_summary(spark, data_dir):
 
 
 def conflicting_revisions(spark, data_dir):
-    return quality.conflicting_revisions(_deduped(spark, data_dir))
+    return quality.conflicting_revisions(_deduped(spark, data_dir, LABEL))
 
 
 def late_reports_by_zone(spark, data_dir):
-    return quality.late_reports_by_zone(_processed(spark, data_dir))
+    return quality.late_reports_by_zone(_timed(spark, data_dir, "zone"))
 
 
 def junction_zone_conflicts(spark, data_dir):
-    return quality.junction_zone_conflicts(_deduped(spark, data_dir))
+    return quality.junction_zone_conflicts(_deduped(spark, data_dir, "junction", "zone"))
 
 
 def junction_incident_profile(spark, data_dir):
-    return quality.junction_incident_profile(_processed(spark, data_dir))
+    return quality.junction_incident_profile(_timed(spark, data_dir, "junction", "zone", "latitude", "longitude"))
 
 
 def incident_csv_roundtrip(spark, data_dir, out_dir: str | None = None):
@@ -147,3 +156,13 @@ def incident_csv_roundtrip(spark, data_dir, out_dir: str | None = None):
     imported = read_csv(spark, f"{out}/csv", INCIDENT_LOG_SCHEMA, staging_path=f"{out}/parsed")
     imported.quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return imported.rows
+
+
+def zone_peak_load(spark, data_dir):
+    """Incidents and closures per zone in peak and off-peak hours, to size shifts."""
+    return explore.zone_peak_load(_timed(spark, data_dir, "zone"))
+
+
+def junction_hotspot_trend(spark, data_dir):
+    """Monthly closure rate of each junction and its change from the month before."""
+    return risk.junction_hotspot_trend(_timed(spark, data_dir, "junction"))

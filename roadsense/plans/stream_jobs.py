@@ -74,7 +74,7 @@ def latest_incident_versions(spark, data_dir, out_dir=None, batches: int = 3) ->
     log = read_incident_log(spark, data_dir)
     table = CurrentIncidentTable(spark, out_dir or fresh_dir(spark, "latest_versions"))
     qs = [i / batches for i in range(1, batches)]
-    cut_values = log.agg(F.percentile_approx(F.unix_micros("reported_at"), qs, 10_000)).first()[0] if qs else []
+    cut_values = log.agg(F.percentile_approx(F.unix_micros("reported_at"), qs, 10_000)).first()[0] or [] if qs else []
     lo = None
     for hi in cut_values + [None]:
         cond = F.lit(True)

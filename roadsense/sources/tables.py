@@ -69,6 +69,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def require_stored(spark: SparkSession, data_dir: str, name: str, columns: list[str]) -> None:
+    """Fail when a table's files lack one of the columns, which the fixed schema would fill with nulls."""
+    missing = sorted(set(columns) - set(spark.read.parquet(table_path(data_dir, name)).columns))
+    if missing:
+        raise ValueError(f"{name} lacks required columns: {', '.join(missing)}")
+
+
 def read_incident_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incident_log")
 

@@ -28,9 +28,9 @@ def read_incident_stream(spark: SparkSession, source_dir: str, glob: str = "*.pa
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Incident-log files arriving in ``source_dir`` as a stream, with the fixed schema."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    # Batches may land as files or as folders of files under the landing folder.
+    # Batches may land as files or as folders of files, but a log that is one file has nothing below it.
     reader = (spark.readStream.schema(INCIDENT_LOG_SCHEMA).option("pathGlobFilter", glob)
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", str("*" in glob).lower()))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)
@@ -111,8 +111,8 @@ def stream_hourly_junction_counts(spark, source_dir, out_dir, checkpoint_dir, gl
     """Hourly counts per junction of reports logged within a day of their start.
 
     Late or unparsed rows go to ``<out_dir>/set_aside``.  Counts are kept as
-    windowed state, watermarked on the start time a day and an hour back, and
-    upserted into ``<out_dir>/counts`` after each batch.
+    windowed state and upserted into ``<out_dir>/counts`` after each batch.  The order
+    of arrival makes no report late, so there is no watermark and no window is dropped.
     """
     rows = distinct_reports(read_incident_stream(spark, source_dir, glob))
     start = parse_start_time("start_time")
@@ -122,8 +122,7 @@ def stream_hourly_junction_counts(spark, source_dir, out_dir, checkpoint_dir, gl
     counted = tagged.where(F.col("junction").isNotNull() & F.col("start_utc").isNotNull() & ~late)
     q1 = (aside.writeStream.format("parquet").option("path", f"{out_dir}/set_aside")
           .option("checkpointLocation", f"{checkpoint_dir}/set_aside").trigger(availableNow=True).start())
-    windows = (counted.withWatermark("start_utc", f"{int(late_after_hours) + 1} hours")
-               .groupBy("junction", F.window("start_utc", "1 hour"))
+    windows = (counted.groupBy("junction", F.window("start_utc", "1 hour"))
                .agg(F.count(F.lit(1)).alias("incidents"),
                     F.count_if(F.col("requires_road_closure")).alias("closures"))
                .select("junction", F.col("window.start").alias("window_start"), "incidents", "closures"))
@@ -153,7 +152,7 @@ def stream_closure_alerts(spark, source_dir, out_dir, checkpoint_dir, pipeline:
                           glob="*.parquet") -> DataFrame:
     """Score each distinct arriving report and append its alert colour."""
     rows = _prepare_rows(distinct_reports(read_incident_stream(spark, source_dir, glob)))
-    feats = features.closure_features(rows, SERVE_PEAK_HOURS)
+    feats = features.add_flags(rows, SERVE_PEAK_HOURS)
     scored = closure.score(pipeline, feats, "closure_probability")
     out = scored.select(*features.KEYS, "closure_probability", alert_level("closure_probability").alias("alert_level"))
     q = (out.writeStream.format("parquet").option("path", out_dir)

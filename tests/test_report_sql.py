@@ -36,6 +36,8 @@ CASES = [
     (reports.late_reports_by_zone, sql.LATE_REPORTS_BY_ZONE, False),
     (reports.junction_zone_conflicts, sql.JUNCTION_ZONE_CONFLICTS, False),
     (reports.junction_incident_profile, sql.JUNCTION_INCIDENT_PROFILE, False),
+    (reports.zone_peak_load, sql.ZONE_PEAK_LOAD, False),
+    (reports.junction_hotspot_trend, sql.JUNCTION_HOTSPOT_TREND, False),
     (graph_jobs.junction_vertices, sql.JUNCTION_VERTICES, False),
     (graph_jobs.route_request_distances, sql.ROUTE_REQUEST_DISTANCES, False),
     (model_jobs.closure_feature_table, sql.CLOSURE_FEATURE_TABLE, False),

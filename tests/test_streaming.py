@@ -55,3 +55,32 @@ def test_current_table_commits(spark, odd):
     table.apply(log.where(F.col("reported_at") >= "2025-09-01"))
     table.apply(log.where(F.col("reported_at") >= "2025-09-01"))
     assert table.read().count() == log.select("incident_id").distinct().count()
+
+
+def test_hourly_counts_in_any_batch_order(spark, odd):
+    """Later reports arriving first change no count."""
+    log = read_incident_log(spark, odd)
+    old = F.col("reported_at") < "2025-09-01"
+    counts = []
+    for order in ([log], [log.where(~old), log.where(old)]):
+        work = tempfile.mkdtemp(prefix="hourly-", dir="/tmp")
+        for i, batch in enumerate(order):
+            _land(batch, f"{work}/landing", f"b{i}")
+            table = streams.stream_hourly_junction_counts(spark, f"{work}/landing", f"{work}/out", f"{work}/ck")
+        counts.append(sorted(map(tuple, table.collect())))
+    assert counts[0] and counts[0] == counts[1]
+
+
+def test_a_single_file_log_ignores_folders_beside_it(spark, tmp_path):
+    log = spark.range(3).selectExpr("id AS incident_id", "timestamp_seconds(id) AS reported_at")
+    log.coalesce(1).write.parquet(f"{tmp_path}/written")
+    part = next(p for p in (tmp_path / "written").iterdir() if p.suffix == ".parquet")
+    (tmp_path / "archive").mkdir()
+    for folder in (tmp_path, tmp_path / "archive"):
+        (folder / "incident_log.parquet").write_bytes(part.read_bytes())
+    log = streams.read_incident_stream(spark, str(tmp_path), "incident_log.parquet")
+    seen = []
+    q = log.writeStream.foreachBatch(lambda b, i: seen.append(b.count())).option(
+        "checkpointLocation", f"{tmp_path}/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert sum(seen) == 3
