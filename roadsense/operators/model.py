@@ -29,11 +29,11 @@ SCORE_TEMP = ["features", "rawPrediction", "probability", "prediction"]
 @dataclass(frozen=True)
 class ModelParams:
     """Boosted-tree settings; the defaults keep training quick on a cluster."""
-    max_iter: int = 30
-    max_depth: int = 5
+    max_iter: int = 60
+    max_depth: int = 3
     step_size: float = 0.1
     subsampling_rate: float = 0.8
-    feature_subset: str = "0.8"
+    feature_subset: str = "0.2"
     max_bins: int = 32
     seed: int = 42
     oversample: bool = True
