@@ -142,7 +142,9 @@ def training_set(train: DataFrame, params: ModelParams = ModelParams()) -> Train
 
 def fit_closure_model(train: DataFrame, params: ModelParams = ModelParams()) -> TrainedModel:
     """Oversample, weight positives by negatives/positives and fit the boosted trees."""
-    chosen = train.orderBy(hash_key(KEYS, params.seed + 1), *KEYS).limit(params.max_rows)
+    # The limit leaves one partition; all cores share the rows again after it.
+    tasks = train.sparkSession.sparkContext.defaultParallelism
+    chosen = train.orderBy(hash_key(KEYS, params.seed + 1), *KEYS).limit(params.max_rows).repartition(tasks, *KEYS)
     ts = training_set(chosen.checkpoint(eager=True), params)
     neg, pos = ts.counts["negatives"], ts.counts["positives"]
     ratio = (neg / pos) if pos else 1.0
@@ -151,7 +153,7 @@ def fit_closure_model(train: DataFrame, params: ModelParams = ModelParams()) ->
         weight = F.when(F.col("label") == 1.0, F.lit(float(ratio))).otherwise(F.lit(1.0))
     # Without its metadata, the trees split one-hot columns by value, so interpolated rows keep their fractions.
     plain = F.col("features").alias("features", metadata={})
-    rows = ts.rows.select(plain, "label", weight.alias("weight")).checkpoint(eager=True)
+    rows = ts.rows.select(plain, "label", weight.alias("weight")).repartition(tasks).checkpoint(eager=True)
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                         maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
                         subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset,
