@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from roadsense.operators import oversample
-from roadsense.operators.features import CATEGORICAL, FEATURES, KEYS, LABEL, NUMERIC, fill_values, hash_key, require_columns
+from roadsense.operators.features import CATEGORICAL, FEATURES, KEYS, LABEL, NUMERIC, fill_values, require_columns
 
 FILLED = "f_"
 INDEXED = "i_"
@@ -29,18 +29,16 @@ SCORE_TEMP = ["features", "rawPrediction", "probability", "prediction"]
 @dataclass(frozen=True)
 class ModelParams:
     """Boosted-tree settings; the defaults keep training quick on a cluster."""
-    max_iter: int = 60
-    max_depth: int = 3
-    step_size: float = 0.1
+    max_iter: int = 80
+    max_depth: int = 4
+    step_size: float = 0.05
     subsampling_rate: float = 0.8
-    feature_subset: str = "0.2"
+    feature_subset: str = "0.8"
     max_bins: int = 32
     seed: int = 42
     oversample: bool = True
     weight_positives: bool = True
     neighbours: int = 5
-    # Labelled rows used to fit at most, chosen by the seeded hash of their key.
-    max_rows: int = 50_000
 
 
 # The original training preset: 500 trees of depth 8 at rate 0.05.
@@ -142,18 +140,13 @@ def training_set(train: DataFrame, params: ModelParams = ModelParams()) -> Train
 
 def fit_closure_model(train: DataFrame, params: ModelParams = ModelParams()) -> TrainedModel:
     """Oversample, weight positives by negatives/positives and fit the boosted trees."""
-    # The limit leaves one partition; all cores share the rows again after it.
-    tasks = train.sparkSession.sparkContext.defaultParallelism
-    chosen = train.orderBy(hash_key(KEYS, params.seed + 1), *KEYS).limit(params.max_rows).repartition(tasks, *KEYS)
-    ts = training_set(chosen.checkpoint(eager=True), params)
+    ts = training_set(train, params)
     neg, pos = ts.counts["negatives"], ts.counts["positives"]
     ratio = (neg / pos) if pos else 1.0
     weight = F.lit(1.0)
     if params.weight_positives:
         weight = F.when(F.col("label") == 1.0, F.lit(float(ratio))).otherwise(F.lit(1.0))
-    # Without its metadata, the trees split one-hot columns by value, so interpolated rows keep their fractions.
-    plain = F.col("features").alias("features", metadata={})
-    rows = ts.rows.select(plain, "label", weight.alias("weight")).repartition(tasks).checkpoint(eager=True)
+    rows = ts.rows.select("features", "label", weight.alias("weight")).checkpoint(eager=True)
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                         maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
                         subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset,
