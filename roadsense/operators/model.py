@@ -15,10 +15,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from roadsense.operators import oversample
-from roadsense.operators.features import CATEGORICAL, FEATURES, KEYS, LABEL, NUMERIC, fill_values, require_columns
+from roadsense.operators.features import CATEGORICAL, FEATURES, KEYS, LABEL, NUMERIC, fill_values, hash_key, require_columns
 
 FILLED = "f_"
 INDEXED = "i_"
@@ -29,20 +29,24 @@ SCORE_TEMP = ["features", "rawPrediction", "probability", "prediction"]
 @dataclass(frozen=True)
 class ModelParams:
     """Boosted-tree settings; the defaults keep training quick on a cluster."""
-    max_iter: int = 80
-    max_depth: int = 4
-    step_size: float = 0.05
-    subsampling_rate: float = 0.8
-    feature_subset: str = "0.8"
+    max_iter: int = 100
+    max_depth: int = 2
+    step_size: float = 0.1
+    subsampling_rate: float = 0.5
+    feature_subset: str = "0.3"
+    min_instances: int = 20
     max_bins: int = 32
     seed: int = 42
     oversample: bool = True
     weight_positives: bool = True
     neighbours: int = 5
+    # Labelled rows used to fit at most, chosen by the seeded hash of their key.
+    max_rows: int = 50_000
 
 
 # The original training preset: 500 trees of depth 8 at rate 0.05.
-REFERENCE_PARAMS = ModelParams(max_iter=500, max_depth=8, step_size=0.05)
+REFERENCE_PARAMS = ModelParams(max_iter=500, max_depth=8, step_size=0.05, subsampling_rate=0.8, feature_subset="0.8",
+                               min_instances=1)
 
 
 def _sql_text(value: str) -> str:
@@ -138,19 +142,30 @@ def training_set(train: DataFrame, params: ModelParams = ModelParams()) -> Train
                        minority_label)
 
 
+def by_value(features: str) -> Column:
+    """The vectors without the note that one-hot columns are categories.
+
+    Trees cut the value of a category to a whole number, which would lose what interpolated rows hold.
+    """
+    return F.col(features).alias(features, metadata={"ml_attr": {}})
+
+
 def fit_closure_model(train: DataFrame, params: ModelParams = ModelParams()) -> TrainedModel:
     """Oversample, weight positives by negatives/positives and fit the boosted trees."""
-    ts = training_set(train, params)
+    # The limit leaves one partition; all cores share the rows again after it.
+    tasks = train.sparkSession.sparkContext.defaultParallelism
+    chosen = train.orderBy(hash_key(KEYS, params.seed + 1), *KEYS).limit(params.max_rows).repartition(tasks, *KEYS)
+    ts = training_set(chosen.checkpoint(eager=True), params)
     neg, pos = ts.counts["negatives"], ts.counts["positives"]
     ratio = (neg / pos) if pos else 1.0
     weight = F.lit(1.0)
     if params.weight_positives:
         weight = F.when(F.col("label") == 1.0, F.lit(float(ratio))).otherwise(F.lit(1.0))
-    rows = ts.rows.select("features", "label", weight.alias("weight")).checkpoint(eager=True)
+    rows = ts.rows.select(by_value("features"), "label", weight.alias("weight")).repartition(tasks).checkpoint(eager=True)
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                         maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
                         subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset,
-                        maxBins=params.max_bins, seed=params.seed, lossType="logistic")
+                        maxBins=params.max_bins, minInstancesPerNode=params.min_instances, seed=params.seed, lossType="logistic")
     booster = gbt.fit(rows)
     model = PipelineModel(stages=ts.prep.stages + [booster])
     return TrainedModel(model, ts.names, ts.fills, ts.counts)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from typing import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-# Counters kept by the heavy-hitter summary; estimates are at most N/(k+1) low.
-HEAVY_HITTER_COUNTERS = 2000
+# Counters kept by the heavy-hitter sketch; estimates are off by at most about 3.5/10,000 of the rows.
+HEAVY_HITTER_COUNTERS = 10_000
 
 
 def approx_distinct_by(df: DataFrame, key: str, value: str, rsd: float = 0.01) -> DataFrame:
@@ -17,42 +16,18 @@ def approx_distinct_by(df: DataFrame, key: str, value: str, rsd: float = 0.01) -
             .agg(F.approx_count_distinct(value, rsd).cast("double").alias("approx_" + value + "s")))
 
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary over Arrow batches: at most k counters kept."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for b in batches:
-            rows += len(b)
-            vc = b["item"].dropna().value_counts()
-            counters = counters.add(vc, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"item": counters.index.astype(object), "n": counters.to_numpy(dtype="int64"),
-                            "rows": 0})
-        return iter([pd.concat([out, pd.DataFrame({"item": [None], "n": [0], "rows": [rows]})],
-                               ignore_index=True)])
-    return run
-
-
 def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, slack: float = 0.1,
-                  k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Values holding at least ``support`` of all rows, with estimated counts.
-
-    One pass: every partition keeps at most ``k`` Misra-Gries counters; the
-    summaries are merged by summing and trimming to ``k`` again, which keeps
-    every estimate within N/(k+1) below the true count.  A value is reported
-    when its estimate reaches ``support x (1 - slack/2) x N``, so every value
-    at ``support`` is found and none below ``support x (1 - slack)`` is.
+                  counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+    """Values holding at least ``support`` of all rows, with estimated counts, in one pass.
+
+    A frequent-items sketch keeps a bounded number of counters for each task and merges them.
+    A value is reported when its estimate reaches ``support x (1 - slack/2)`` of the rows, so
+    every value at ``support`` is found and none below ``support x (1 - slack)`` is.
     """
-    summaries = df.select(F.col(col).alias("item")).mapInPandas(
-        _misra_gries(k), "item string, n long, rows long")
-    merged = summaries.groupBy("item").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"))
-    total = merged.agg(F.sum("rows")).scalar()
-    counted = merged.where(F.col("item").isNotNull())
-    cut = F.coalesce(counted.orderBy(F.desc("n")).offset(k).limit(1).select("n").scalar(), F.lit(0))
-    trimmed = counted.select("item", (F.col("n") - cut).alias("n")).where(F.col("n") > 0)
-    threshold = total * F.lit(support * (1 - slack / 2))
-    return trimmed.where(F.col("n") >= threshold).select(
-        F.col("item").alias(col), F.col("n").cast("double").alias("approx_incidents"))
+    # No more values than this can reach the threshold.
+    most = F.lit(math.ceil(1 / (support * (1 - slack))) + 1)
+    found = df.agg(F.call_function("approx_top_k", F.col(col), most, F.lit(counters)).alias("top"),
+                   F.count("*").alias("rows"))
+    return (found.select("rows", F.explode("top").alias("top"))
+            .where(F.col("top.item").isNotNull() & (F.col("top.count") >= F.col("rows") * (support * (1 - slack / 2))))
+            .select(F.col("top.item").alias(col), F.col("top.count").cast("double").alias("approx_incidents")))

@@ -14,7 +14,7 @@ from roadsense.operators import evaluation, features, model as closure, resource
 from roadsense.operators.cleaning import dedup_rows, prepare_incidents
 from roadsense.session import fresh_dir, shared_root
 from roadsense.sources import model_store
-from roadsense.sources.tables import read_event_requests, read_incident_log, require_stored, table_path
+from roadsense.sources.tables import event_requests_from_records, read_event_requests, read_incident_log, require_stored, table_path
 
 LABEL = features.LABEL
 PROBABILITY = "closure_probability"
@@ -234,10 +234,10 @@ def _event_rows(spark, data_dir) -> DataFrame:
     return read_event_requests(spark, data_dir)
 
 
-def recommend_resources(spark, data_dir) -> DataFrame:
+def recommend_resources(spark, data_dir, events: DataFrame | None = None) -> DataFrame:
     """Scored event requests with tiers and zone-scaled police and barricade counts."""
     pipeline, _ = closure_model(spark, data_dir)
-    scored = closure.score(pipeline, _event_rows(spark, data_dir), PROBABILITY)
+    scored = closure.score(pipeline, _event_rows(spark, data_dir) if events is None else events, PROBABILITY)
     multipliers = risk.zone_multipliers(dedup_rows(read_incident_log(spark, data_dir), ["zone", LABEL]))
     return resources.recommendations(scored, multipliers, PROBABILITY)
 
@@ -253,6 +253,15 @@ def recommend_resources_batch(spark, data_dir, out_dir: str | None = None):
     return spark.read.parquet(path)
 
 
+def recommend_event(spark, data_dir, event: dict) -> DataFrame:
+    """Recommendation for one event that an operator types in: a record of the twelve features."""
+    missing = [c for c in features.FEATURES if c not in event]
+    if missing:
+        raise ValueError(f"the event lacks required features: {', '.join(missing)}")
+    events = event_requests_from_records(spark, [event])
+    return recommend_resources(spark, data_dir, events).select(*REC_COLUMNS[1:])
+
+
 def zone_resource_demand(spark, data_dir):
     return resources.zone_demand(recommend_resources(spark, data_dir))
 

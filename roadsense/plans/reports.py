@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadsense.operators import cleaning, explore, quality, risk
-from roadsense.sources.csv_exchange import read_csv, write_csv
+from roadsense.sources.csv_exchange import read_csv, read_delivery, write_csv
 from roadsense.sources.tables import INCIDENT_LOG_SCHEMA, read_incident_log
 from roadsense.session import fresh_dir
 
@@ -27,9 +27,31 @@ def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.prepare_incidents(read_incident_log(spark, data_dir))
 
 
-def prepare_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed incident table (see :func:`roadsense.operators.cleaning.prepare_incidents`)."""
-    return _processed(spark, data_dir)
+def _write_processed(log: DataFrame, out: str) -> DataFrame:
+    """Write the processed incidents and their profile, and return the incidents as stored."""
+    cleaning.prepare_incidents(log).write.mode("errorifexists").parquet(f"{out}/incidents")
+    stored = log.sparkSession.read.parquet(f"{out}/incidents")
+    cleaning.null_profile(stored).withColumn("rows", F.lit(stored.count())).write.mode("errorifexists").parquet(f"{out}/profile")
+    return stored
+
+
+def prepare_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the processed incident table, with the rows and the nulls of each column beside it.
+
+    See :func:`roadsense.operators.cleaning.prepare_incidents`.
+    """
+    return _write_processed(read_incident_log(spark, data_dir), out_dir or fresh_dir(spark, "processed_incidents"))
+
+
+def prepare_incidents_from_csv(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same from a log that is delivered as CSV files with headers.
+
+    Records that cannot be read go to ``<out_dir>/quarantine`` with their text.
+    """
+    out = out_dir or fresh_dir(spark, "processed_incidents")
+    delivered = read_delivery(spark, csv_dir, INCIDENT_LOG_SCHEMA, f"{out}/parsed")
+    delivered.quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return _write_processed(delivered.rows, out)
 
 
 def table_profile(spark, data_dir):

@@ -9,7 +9,10 @@ silently nulling them.
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -30,7 +33,7 @@ _COMMON = {
     # marker would turn empty text into null.  NUL never occurs in real text.
     "nullValue": NULL_MARKER,
 }
-# Empty text is written quoted so it stays distinct from null (written as nothing).
+# Empty text is written quoted so it stays distinct from null (written as a NUL character).
 _WRITE = {"emptyValue": '""'}
 _READ = {"emptyValue": ""}
 
@@ -56,12 +59,56 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     ``rows`` are the rows that fit the schema; ``quarantined`` holds the raw
     text of those that do not, and is never part of ``rows``.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    raw = (spark.read.options(**_COMMON).options(**_READ).option("multiLine", "true")
-           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-           .schema(with_corrupt).csv(path))
-    raw.write.mode("errorifexists").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    good = staged.where(F.col(CORRUPT_COLUMN).isNull()).select(*[f.name for f in schema.fields])
+    return _stage(_parse(spark, [path], schema), schema, staging_path)
+
+
+def _parse(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """Records in the schema's column order, with the text of those that do not fit it."""
+    with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT_COLUMN, T.StringType())])
+    return (spark.read.options(**_COMMON).options(**_READ).option("multiLine", "true")
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+            .schema(with_corrupt).csv(paths))
+
+
+def _stage(parsed: DataFrame, schema: T.StructType, staging_path: str) -> CsvImport:
+    parsed.write.mode("errorifexists").parquet(staging_path)
+    staged = parsed.sparkSession.read.parquet(staging_path)
+    good = staged.where(F.col(CORRUPT_COLUMN).isNull()).select(*schema.names)
     bad = staged.where(F.col(CORRUPT_COLUMN).isNotNull()).select(CORRUPT_COLUMN)
     return CsvImport(rows=good, quarantined=bad)
+
+
+def _headers(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files of a folder by their column names, trimmed and in lower case; reads one line of each."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = defaultdict(list)
+    for status in files.listStatus(path):
+        file = status.getPath()
+        if status.isFile() and not file.getName().startswith(("_", ".")):
+            lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(files.open(file), "UTF-8"))
+            header = lines.readLine()
+            lines.close()
+            if header is not None:
+                found[tuple(c.strip().lower() for c in next(csv.reader([header])))].append(file.toString())
+    return found
+
+
+def read_delivery(spark: SparkSession, folder: str, schema: T.StructType, staging_path: str) -> CsvImport:
+    """Read CSV files whose headers name the schema's columns, each file in an order of its own.
+
+    Names match whatever their case and the spaces around them; further columns are left out.  A
+    header that lacks a column is refused.  A record with too few or too many fields, or with a
+    value that its column's type cannot hold, is set aside with its text.
+    """
+    types, parts = {f.name: f for f in schema.fields}, []
+    for header, files in _headers(spark, folder).items():
+        missing = sorted(set(types) - set(header))
+        if missing:
+            raise ValueError(f"{files[0]} lacks required columns: {', '.join(missing)}")
+        own = T.StructType([types.get(c, T.StructField(c, T.StringType())) for c in header])
+        parts.append(_parse(spark, files, own).select(*schema.names, CORRUPT_COLUMN))
+    if not parts:
+        raise ValueError(f"{folder} holds no CSV file with a header")
+    return _stage(reduce(DataFrame.unionByName, parts), schema, staging_path)

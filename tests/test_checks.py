@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.sql import functions as F
 
 from roadsense.functions.calendar import SERVE_PEAK_HOURS
 from roadsense.operators import evaluation, features
+from roadsense.operators.features import FEATURES
+from roadsense.operators.model import by_value
 from roadsense.plans import model_jobs, reports
 from roadsense.sources.tables import read_event_requests, read_incident_log
 
@@ -37,3 +40,16 @@ def test_unlabelled_reports_keep_their_features(spark, odd):
     flagged = features.add_flags(rows, SERVE_PEAK_HOURS)
     assert flagged.where(F.col("requires_road_closure").isNull()).count() > 0
     assert flagged.count() == rows.count()
+
+
+def test_trees_see_one_hot_columns_by_value(spark):
+    rows = spark.createDataFrame([("a",), ("b",)], "c string")
+    indexed = StringIndexer(inputCol="c", outputCol="i").fit(rows).transform(rows)
+    encoded = OneHotEncoder(inputCol="i", outputCol="o").fit(indexed).transform(indexed)
+    assert encoded.schema["o"].metadata["ml_attr"]["attrs"]
+    assert not encoded.select(by_value("o")).schema["o"].metadata["ml_attr"]
+
+
+def test_an_event_without_a_feature_is_refused(spark, odd):
+    with pytest.raises(ValueError, match="priority"):
+        model_jobs.recommend_event(spark, odd, {c: None for c in FEATURES if c != "priority"})
