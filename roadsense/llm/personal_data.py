@@ -6,7 +6,8 @@ addresses, cards and international phone numbers are reported whatever their sco
 accounts and local phone numbers only from MIN_SCORE on.
 
 The patterns give the leftmost matches that don't overlap, but never go back over a run of
-characters, so that very long runs take time in proportion to their length.
+characters, so that very long runs take time in proportion to their length.  Bank accounts are
+tried at every place where one may start, and end where their country's length has it.
 
 Odd input: a null or empty text has no spans; texts are searched whole; repeated rows are
 searched alike.  Positions count code points, and the end is exclusive.  All columns are kept.
@@ -31,6 +32,32 @@ class Kind:
     context: str
     score: float  # of a confirmed span without context
     always: bool = True
+    ahead: int = 0  # if set, a match is only so many characters long and looks ahead at the span, its first group
+
+
+#: Characters of a bank account number by country, without spaces.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBAN = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}"
+                 for n, codes in IBAN_LENGTHS.items())
 
 
 KINDS = [
@@ -39,8 +66,8 @@ KINDS = [
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", "ip|address|host|server", 0.6),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9][\x20-]?[0-9]", "card|visa|credit|payment", 0.7),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", "phone|tel|call|mobile|fax", 0.7),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", r"[A-Z]{2}[0-9]{2}",
-         "iban|account|bank|konto", 0.8, always=False),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({_IBAN})(?![A-Za-z0-9]))[A-Z]{{2}}", r"[A-Z]{2}[0-9]{2}",
+         "iban|account|bank|konto", 0.8, always=False, ahead=2),
     Kind("local_phone", r"(?<![0-9A-Za-z+)-])(?<![0-9)]\x20)\(?[0-9]{3}\)?[\x20-][0-9]{3}-[0-9]{4}(?![0-9-])",
          r"[0-9]{3}-[0-9]{4}", "phone|tel|call|mobile|fax", 0.2, always=False),
 ]
@@ -82,11 +109,12 @@ def _proposed(text: Column, kind: Kind) -> Column:
     def step(now: Column, part: Column) -> Column:
         begin = now["at"] + F.length(part["gap"])
         end = begin + F.length(part["value"])
-        return F.struct(end.alias("at"), F.when(part["value"].isNull(), now["spans"]).otherwise(F.array_append(
+        after = begin + kind.ahead if kind.ahead else end
+        return F.struct(after.alias("at"), F.when(part["value"].isNull(), now["spans"]).otherwise(F.array_append(
             now["spans"], F.struct(begin.alias("start"), end.alias("end"), part["value"].alias("value")))).alias("spans"))
 
     parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("value"))
+                         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.ahead > 0))).alias("value"))
     return F.when(text.rlike(kind.hint), F.aggregate(parts, start, step, lambda now: now["spans"]))
 
 

@@ -55,6 +55,18 @@ def test_personal_data_with_places_and_checks(spark):
     assert masked[0].text == "é mail <email>, <email>" and [r.text for r in masked[6:]] == texts[6:]
 
 
+def test_bank_accounts_end_where_their_country_has_it(spark):
+    """The accounts are published examples, the words around them made up."""
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO9386011117947"
+    wanted = {f"{german} BIC COBADEFFXXX": [german], f"pay {german} EUR 500": [german], f"{british} 3000 EUR": [british],
+              f"{norwegian} {german} {british}": [norwegian, german, british], f"NO12 {german} OK": [german],
+              f"AB12 {german}": [german], f"{german}0 or X{german}": [], "DE89 3704 0044 0532 0130 01 BIC": []}
+    docs = documents(spark, list(wanted))
+    found = find_personal_data(docs).orderBy("doc_id").collect()
+    assert [[t[s.start:s.end] for s in r.spans if s.kind == "iban"] for t, r in zip(wanted, found, strict=True)] == [*wanted.values()]
+    assert mask_personal_data(docs).where("doc_id = 0").first().text == "<iban> BIC COBADEFFXXX"
+
+
 def count_words(text: str | None) -> tuple[int, ...]:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
