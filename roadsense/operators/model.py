@@ -24,6 +24,8 @@ FILLED = "f_"
 INDEXED = "i_"
 ONEHOT = "o_"
 SCORE_TEMP = ["features", "rawPrediction", "probability", "prediction"]
+# Part of a saved model's key: raise it when the same rows and settings give another model.
+FIT_VERSION = 2
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,8 @@ class ModelParams:
     oversample: bool = True
     weight_positives: bool = True
     neighbours: int = 5
-    # Labelled rows used to fit at most, chosen by the seeded hash of their key.
+    # Labelled rows that are oversampled and fit the trees at most, chosen by the seeded hash of
+    # their key.  Fill values and categories always come from all training rows.
     max_rows: int = 50_000
 
 
@@ -109,18 +112,19 @@ class TrainingSet:
     minority_label: float
 
 
-def training_set(train: DataFrame, params: ModelParams = ModelParams()) -> TrainingSet:
+def training_set(train: DataFrame, params: ModelParams = ModelParams(), chosen: DataFrame | None = None) -> TrainingSet:
     """Fit fills and encoding on ``train`` and oversample the minority class.
 
     ``rows`` holds ``features``, ``label`` and ``synthetic`` (true for the
-    interpolated rows); hold-out rows never reach this function.
+    interpolated rows); hold-out rows never reach this function.  With
+    ``chosen``, only these of the training rows are encoded and oversampled.
     """
     require_columns(train, FEATURES + [LABEL], "training data")
     fills = {r["feature"]: r["fill_value"] for r in fill_values(train).collect()}
     indexer, onehot, assembler = encoding_stages()
     prep = Pipeline(stages=[fill_stage(fills), indexer, onehot, assembler]).fit(train)
     idx_model = prep.stages[1]
-    encoded = prep.transform(train).withColumn("label", F.col(LABEL).cast("double"))
+    encoded = prep.transform(train if chosen is None else chosen).withColumn("label", F.col(LABEL).cast("double"))
     counts = {r[0]: r[1] for r in encoded.groupBy("label").count().collect()}
     neg, pos = counts.get(0.0, 0), counts.get(1.0, 0)
     minority_label = 1.0 if pos <= neg else 0.0
@@ -152,10 +156,11 @@ def by_value(features: str) -> Column:
 
 def fit_closure_model(train: DataFrame, params: ModelParams = ModelParams()) -> TrainedModel:
     """Oversample, weight positives by negatives/positives and fit the boosted trees."""
+    train = train.checkpoint(eager=True)
     # The limit leaves one partition; all cores share the rows again after it.
     tasks = train.sparkSession.sparkContext.defaultParallelism
     chosen = train.orderBy(hash_key(KEYS, params.seed + 1), *KEYS).limit(params.max_rows).repartition(tasks, *KEYS)
-    ts = training_set(chosen.checkpoint(eager=True), params)
+    ts = training_set(train, params, chosen.checkpoint(eager=True))
     neg, pos = ts.counts["negatives"], ts.counts["positives"]
     ratio = (neg / pos) if pos else 1.0
     weight = F.lit(1.0)

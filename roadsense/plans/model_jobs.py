@@ -77,7 +77,7 @@ def approx_numeric_medians(spark, data_dir, accuracy: int = 100_000):
 
 def closure_model(spark: SparkSession, data_dir: str, params: closure.ModelParams = closure.ModelParams()):
     """The saved model for this input and settings: (pipeline, metadata)."""
-    key = model_store.input_fingerprint(spark, [table_path(data_dir, "incident_log")], params)
+    key = model_store.input_fingerprint(spark, [table_path(data_dir, "incident_log")], (closure.FIT_VERSION, params))
     folder = f"{shared_root(spark)}/models/closure/{key}"
     if folder in _LOADED:
         return _LOADED[folder]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadsense.functions.calendar import SERVE_PEAK_HOURS
 from roadsense.operators import evaluation, features
 from roadsense.operators.features import FEATURES
-from roadsense.operators.model import by_value
+from roadsense.operators.model import ModelParams, by_value, fit_closure_model
 from roadsense.plans import model_jobs, reports
 from roadsense.sources.tables import read_event_requests, read_incident_log
 
@@ -50,6 +50,19 @@ def test_trees_see_one_hot_columns_by_value(spark):
     assert not encoded.select(by_value("o")).schema["o"].metadata["ml_attr"]
 
 
+def test_a_row_limit_leaves_categories_and_fill_values_whole(spark):
+    """Made-up reports: each junction has one, and latitudes are skewed."""
+    rows = [(i, "2024-01-01", "planned", "c", "z", f"j{i:02}", "High", i % 24, "Monday", "January", i * i / 100, None, 0, 0, i % 3 == 0)
+            for i in range(60)]
+    train = spark.createDataFrame(rows, "incident_id long, reported_at string, event_type string, event_cause string, zone string, "
+                                  "junction string, priority string, hour int, day_name string, month string, latitude double, "
+                                  "longitude double, is_weekend int, is_peak_hour int, requires_road_closure boolean")
+    trained = fit_closure_model(train.withColumn("longitude", F.col("latitude") + 1), ModelParams(max_iter=1, max_rows=30, oversample=False))
+    assert [n for n in trained.feature_names if "junction" in n] == [f"cat__junction_j{i:02}" for i in range(60)]
+    assert float(trained.fills["latitude"]) == (29 * 29 + 30 * 30) / 200
+    assert trained.class_counts["negatives"] + trained.class_counts["positives"] == 30
+
+
 def test_an_event_without_a_feature_is_refused(spark, odd):
     with pytest.raises(ValueError, match="priority"):
         model_jobs.recommend_event(spark, odd, {c: None for c in FEATURES if c != "priority"})
