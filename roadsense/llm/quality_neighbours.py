@@ -1,8 +1,8 @@
 """Quality scores by nearest-neighbour voting in a latent-semantic space.
 
 A text's terms are the three-character patterns of its character classes (letters, capitals,
-digits, marks, ...) and words said again at once; damped and weighted counts of these are
-projected on the leading singular directions of the labelled texts.  At most MAX_LABELLED
+digits, marks, ...), words said again at once, and its words, hashed; damped and weighted
+counts of these are projected on the leading singular directions of the labelled texts.  At most MAX_LABELLED
 labelled vectors are broadcast.  Every document is compared with all of them exactly, in
 blocks of cosine products, and its nearest neighbours vote with weights that grow with
 similarity.
@@ -28,7 +28,8 @@ MAX_LABELLED = 8_000
 DIMENSIONS, NEIGHBOURS, SHARPNESS = 48, 25, 16
 _KINDS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r\x0b\x0c", ".,;:'\"()-",
           "#*$%&|<>", "!?"]
-TERMS = 10 ** 3 + 1
+PATTERNS, WORDS = 10 ** 3 + 1, 1024
+TERMS = PATTERNS + WORDS
 
 
 def _classes() -> np.ndarray:
@@ -54,7 +55,10 @@ def count_terms(texts: pa.Array):
         words = hash_spans(data, starts, ends)
         again = np.flatnonzero(words[1:] == words[:-1]) + 1
         owner = np.searchsorted(bounds, again, "right") - 1
-        counts[:, -1] = 4 * np.bincount(owner[again > bounds[owner]], minlength=n)
+        counts[:, PATTERNS - 1] = 4 * np.bincount(owner[again > bounds[owner]], minlength=n)
+        owner = np.searchsorted(bounds, np.arange(len(words)), "right") - 1
+        slots = (words % WORDS).astype(np.int64)
+        counts[:, PATTERNS:] = np.bincount(owner * WORDS + slots, minlength=n * WORDS).reshape(n, WORDS)
         yield first, np.log1p(counts)
 
 

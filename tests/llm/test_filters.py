@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+import numpy as np
 import pyarrow as pa
 
 from roadsense.llm import quality_neighbours, quality_rules
@@ -97,6 +99,18 @@ def test_quality_rules_learn_junk(spark):
     assert quality_rules.judge(documents(spark, ODD), []).where("judged.kept").count() == 2
 
 
+def test_neighbours_tell_texts_of_one_shape_by_their_words():
+    """Made-up texts whose words differ only in their letters."""
+    good, bad = (["".join(chr(97 + (i * k + j * 7) % 26) for j in range(4)) for i in range(26)] for k in (1, 3))
+    bad = [w[::-1] for w in bad]
+    rng = random.Random(5)
+    texts = pa.array([" ".join(rng.choices(bad if i % 2 else good, k=60)) for i in range(400)])
+    labels = np.array([1 - i % 2 for i in range(400)])
+    terms = np.concatenate([block for _, block in quality_neighbours.count_terms(texts[:300])])
+    scores = quality_neighbours.Neighbours.fit(terms, labels[:300]).score(texts[300:]).to_numpy()
+    assert ((scores >= 0.5) == labels[300:]).all()
+
+
 def test_neighbours_score_held_out_documents(spark):
     docs, labels = labelled(spark)
     model = quality_neighbours.fit_neighbours(docs.where("doc_id < 400"), labels)
