@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsense.llm import bpe, quality_neighbours, quality_rules, token_counts, url_filter
+from roadsense.llm import bpe, quality_neighbours, quality_rules, rank_bpe, token_counts, url_filter
 from roadsense.llm.decontaminate import find_contamination
 from roadsense.llm.line_dedup import LineIndex
 from roadsense.llm.near_duplicates import near_duplicate_groups
@@ -48,6 +48,16 @@ def token_ids(spark: SparkSession, data_dir: str, vocabulary: str | None = None)
                           _sha256(bpe.decode("ids", known)).alias("decoded_sha256"))
 
 
+def rank_token_ids(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Encode every document with a vocabulary of ranked byte strings, decode it again, and give digests of both."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    known = spark.sparkContext.broadcast(rank_bpe.load_ranks(path))
+    encoded = _table(spark, data_dir, "documents").select("doc_id", rank_bpe.encode("text", known).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          _sha256(F.concat_ws(",", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
+                          F.sha2(rank_bpe.decode("ids", known), 256).alias("decoded_sha256"))
+
+
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines of 20 or more characters that three or more documents share, but for the last holder's."""
     docs = _table(spark, data_dir, "documents")

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import os
 
+import random
+from base64 import b64decode
+
+import numpy as np
 import pyarrow as pa
 import pytest
+import regex
+import tiktoken
 from tokenizers import Tokenizer, models
 
-from roadsense.llm import bpe, chat, token_counts
+from roadsense.llm import bpe, chat, pretokens, rank_bpe, token_counts
+from roadsense.llm.word_arrays import text_blocks
 
 from .texts import ODD, documents, prose
 
@@ -27,6 +34,45 @@ def test_bpe_equals_the_tokenizers_library(spark):
     assert [r.again for r in rows] == [t or "" for t in texts]
 
 
+def test_pretokens_equal_the_pattern():
+    rng, letters = random.Random(1), "  \n\t\r\u00a0\u3000'''sstmdrevelab1\uff12\u0663\u00e9\u6f22!.-\u0301\U0001F600\x1c\x85"
+    texts = ["".join(rng.choices(letters, k=rng.randrange(14))) for _ in range(20_000)]
+    found = []
+    for _, data, offsets in text_blocks(pa.array(texts)):
+        starts, text = pretokens.pretoken_starts(data, offsets), data.tobytes()
+        ends, rows = np.append(starts[1:], len(data)), np.searchsorted(starts, offsets)
+        found += [[text[starts[i]:ends[i]].decode() for i in range(a, b)] for a, b in zip(rows[:-1], rows[1:], strict=True)]
+    assert found == [regex.findall(pretokens.SPLIT, t) for t in texts]
+
+
+def long_words() -> list[str]:
+    rng = random.Random(2)
+    return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n)) for n in (255, 256, 257, 20_000)] + [
+        "=" * 3001, " " * 777 + "x", "\u6f22\u5b57" * 500, "ab" * 4001]
+
+
+@needs_vocabulary
+def test_long_words_equal_the_tokenizers_library():
+    path = os.path.join(FOLDER, "byte_bpe_50k.json")
+    found, library = bpe.encode_texts(pa.array(long_words()), bpe.load_vocabulary(path)), Tokenizer.from_file(path)
+    assert found.to_pylist() == [library.encode(w, add_special_tokens=False).ids for w in long_words()]
+
+
+@needs_vocabulary
+def test_rank_bpe_equals_the_tiktoken_library(spark):
+    path = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
+    ranks = {b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}
+    library = tiktoken.Encoding("own", pat_str=pretokens.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    texts = ODD + ["it's  a\n\n test<|endoftext|> x", "Stra\u00dfe, na\u00efve; a\u00f1o 2024!", *long_words()]
+    known = spark.sparkContext.broadcast(rank_bpe.load_ranks(path))
+    docs = documents(spark, texts).withColumn("ids", rank_bpe.encode("text", known))
+    rows = docs.withColumn("again", rank_bpe.decode("ids", known)).orderBy("doc_id").collect()
+    assert [list(r.ids) for r in rows] == [library.encode_ordinary(t or "") for t in texts]
+    assert [bytes(r.again) for r in rows] == [(t or "").encode() for t in texts]
+    none = documents(spark, texts).where("doc_id < 0").select(rank_bpe.encode("text", known).alias("ids"))
+    assert none.select(rank_bpe.decode("ids", known)).collect() == []
+
+
 @needs_vocabulary
 def test_token_counts_equal_a_unigram_model(spark):
     scores = token_counts.load_scores(os.path.join(FOLDER, "piece_bpe_32k.model"))
