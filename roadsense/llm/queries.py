@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadsense.llm import bpe, quality_neighbours, quality_rules, rank_bpe, token_counts, url_filter
+from roadsense.llm import bpe, lexical_search, quality_neighbours, quality_rules, rank_bpe, token_counts, url_filter
 from roadsense.llm.decontaminate import find_contamination
 from roadsense.llm.line_dedup import LineIndex
 from roadsense.llm.near_duplicates import near_duplicate_groups
@@ -58,6 +58,11 @@ def rank_token_ids(spark: SparkSession, data_dir: str, vocabulary: str | None =
                           F.sha2(rank_bpe.decode("ids", known), 256).alias("decoded_sha256"))
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by weighted terms."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), keep=50)
+
+
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines of 20 or more characters that three or more documents share, but for the last holder's."""
     docs = _table(spark, data_dir, "documents")

@@ -33,7 +33,7 @@ from roadsense.llm.pretokens import REMEMBER, Numbering, PretokenPool
 from roadsense.llm.word_arrays import hash_spans
 
 #: Words or runs of tokens in one query, which bounds its memory.
-PER_QUERY = 50_000
+PER_QUERY = 20_000
 
 ENCODE = """
 WITH RECURSIVE step(word, tokens) AS (
