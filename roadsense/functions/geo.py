@@ -7,6 +7,7 @@ It is meant for city-scale distances away from the poles and the antimeridian.
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, functions as F
 
 # WGS-84 semi-major axis in km and flattening.
@@ -29,14 +30,14 @@ def ellipsoid_km(lat1, lon1, lat2, lon2) -> Column:
     return F.sqrt(north * north + east * east)
 
 
-def ellipsoid_km_py(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
-    """The same formula in plain Python, for small checks and grid sizing."""
-    la1, lo1, la2, lo2 = map(math.radians, (lat1, lon1, lat2, lon2))
+def ellipsoid_km_py(lat1, lon1, lat2, lon2):
+    """The same formula for numbers or numpy arrays."""
+    la1, lo1, la2, lo2 = map(np.radians, (lat1, lon1, lat2, lon2))
     m = (la1 + la2) / 2
-    w = 1 - WGS84_E2 * math.sin(m) ** 2
+    w = 1 - WGS84_E2 * np.sin(m) ** 2
     north = WGS84_A_KM * (1 - WGS84_E2) / w**1.5 * (la2 - la1)
-    east = WGS84_A_KM / math.sqrt(w) * math.cos(m) * (lo2 - lo1)
-    return math.sqrt(north * north + east * east)
+    east = WGS84_A_KM / np.sqrt(w) * np.cos(m) * (lo2 - lo1)
+    return np.sqrt(north * north + east * east)
 
 
 def km_per_degree_bounds(lat_lo: float, lat_hi: float) -> tuple[float, float]:

@@ -4,30 +4,23 @@ Vertices are junctions with a mean location and a closure risk.  Each junction
 links to its k nearest other junctions by ellipsoidal distance; the picks are
 merged into one undirected, weighted edge per pair.
 
-The neighbour search never forms all pairs.  Vertices are bucketed into a
-square grid whose cell size follows point density; each unfinished vertex
-looks at its 3 x 3 block of cells.  A vertex is finished once its k-th
-candidate is closer than any vertex outside the block can be; the rest retry
-with cells twice as large.  Every round is a join on cell keys.
+The neighbour search never forms all pairs; see :mod:`roadsense.operators.nearest`.
 """
 
 from __future__ import annotations
 
-import math
+from pyspark.sql import Column, DataFrame, functions as F
 
-from pyspark.sql import DataFrame, Window, functions as F
-
-from roadsense.functions.geo import ellipsoid_km, km_per_degree_bounds
+from roadsense.functions.geo import ellipsoid_km
 from roadsense.operators.iterate import RoundStore
+from roadsense.operators.nearest import index_sites, nearest_sites
 
 LABEL = "requires_road_closure"
 # An edge weighs 0.7 x distance (km) + 0.3 x closure risk of the picked junction.
 DISTANCE_WEIGHT = 0.7
 RISK_WEIGHT = 0.3
-# Leftover vertices are compared with all vertices directly once that is at
-# most this many distance evaluations; the broadcast side is then the vertex
-# table, whose size is checked against this bound first.
-DIRECT_PAIRS = 2_000_000
+# Leaves of the site index that an approximate neighbour search looks through.
+APPROXIMATE_LEAVES = 6
 
 
 def junction_vertices(deduped: DataFrame) -> DataFrame:
@@ -41,28 +34,6 @@ def junction_vertices(deduped: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("incidents"))
 
 
-def _grid_plan(vertices: DataFrame, k: int):
-    """Bounding box, vertex count and a starting cell size (degrees)."""
-    s = vertices.agg(F.count(F.lit(1)).alias("n"), F.min("latitude").alias("lat0"),
-                     F.max("latitude").alias("lat1"), F.min("longitude").alias("lon0"),
-                     F.max("longitude").alias("lon1")).first()
-    n = int(s["n"])
-    if n == 0:
-        return n, 0.0, 0.0, 1.0, 1.0, 1.0
-    lat0, lat1, lon0, lon1 = (float(s[c]) for c in ("lat0", "lat1", "lon0", "lon1"))
-    extent = max(lat1 - lat0, lon1 - lon0, 1e-9)
-    # Size cells from the interquartile box (twice its side spans a uniform
-    # spread) so stray fixes, such as means pulled towards 0.0, 0.0, cannot
-    # make one cell swallow the whole city; they are found in later rounds.
-    q = vertices.agg(F.percentile_approx("latitude", [0.25, 0.75], 10_000).alias("a"),
-                     F.percentile_approx("longitude", [0.25, 0.75], 10_000).alias("b")).first()
-    core = 2 * max(float(q["a"][1]) - float(q["a"][0]), float(q["b"][1]) - float(q["b"][0]), 1e-9)
-    # Cells holding about k points each on average if points were uniform.
-    cell = max(core * math.sqrt(max(k, 1) / max(n, 1)), 1e-6)
-    km_n, km_e = km_per_degree_bounds(lat0, lat1)
-    return n, lat0, lon0, cell, extent, min(km_n, km_e)
-
-
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Materialise in the shared checkpoint folder and cut the lineage."""
     return df.checkpoint(eager=True)
@@ -72,69 +43,44 @@ def nearest_junctions(vertices: DataFrame, k: int = 10, exact: bool = True) -> D
     """The ``k`` nearest other junctions of every vertex.
 
     Output: junction, neighbor, rank (1..k), distance_km.  Equal distances
-    rank by neighbour name.  With ``exact=False`` a vertex is finished as soon
-    as its block holds enough candidates (no distance proof), which trades a
-    small recall loss for fewer rounds.
+    rank by neighbour name.  With ``exact=False`` only the areas likeliest to hold
+    neighbours are looked through, which may miss a few.
     """
-    pts = vertices.select("junction", "latitude", "longitude")
-    n, lat0, lon0, cell, extent, km_per_deg = _grid_plan(pts, k)
-    spark = vertices.sparkSession
-    schema = "junction string, neighbor string, rank int, distance_km double"
-    if n <= 1:
-        return spark.createDataFrame([], schema)
-    need = min(k, n - 1)
-    pending = _checkpoint(pts)
-    w = Window.partitionBy("junction").orderBy("distance_km", "neighbor")
-    done = []
-    size = cell
-    while True:
-        left = pending.count()
-        if left == 0:
-            break
-        if left * n <= DIRECT_PAIRS:
-            # Few vertices left: compare them with every vertex directly (exact).
-            others = pts.select(F.col("junction").alias("neighbor"), F.col("latitude").alias("n_lat"),
-                                F.col("longitude").alias("n_lon"))
-            cand = (pending.join(F.broadcast(others), F.col("junction") != F.col("neighbor"))
-                    .select("junction", "neighbor",
-                            ellipsoid_km("latitude", "longitude", "n_lat", "n_lon").alias("distance_km")))
-            done.append(cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= need))
-            break
-        covers_all = size >= extent
-        cx = F.floor((F.col("latitude") - F.lit(lat0)) / F.lit(size)).cast("long")
-        cy = F.floor((F.col("longitude") - F.lit(lon0)) / F.lit(size)).cast("long")
-        index = pts.select(F.col("junction").alias("neighbor"), F.col("latitude").alias("n_lat"),
-                           F.col("longitude").alias("n_lon"), cx.alias("cx"), cy.alias("cy"))
-        offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                            for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-        probes = (pending.select("junction", "latitude", "longitude", cx.alias("qx"), cy.alias("qy"))
-                  .withColumn("o", F.explode(offsets))
-                  .select("junction", "latitude", "longitude",
-                          (F.col("qx") + F.col("o.dx")).alias("cx"), (F.col("qy") + F.col("o.dy")).alias("cy")))
-        cand = (probes.join(index, ["cx", "cy"])
-                .where(F.col("junction") != F.col("neighbor"))
-                .select("junction", "neighbor",
-                        ellipsoid_km("latitude", "longitude", "n_lat", "n_lon").alias("distance_km")))
-        top = _checkpoint(cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= need))
-        stats = top.groupBy("junction").agg(F.count(F.lit(1)).alias("found"),
-                                            F.max("distance_km").alias("kth"))
-        bound_km = size * km_per_deg
-        if covers_all:
-            finished = stats.select("junction")
-        elif exact:
-            finished = stats.where((F.col("found") >= need) & (F.col("kth") < F.lit(bound_km))).select("junction")
-        else:
-            finished = stats.where(F.col("found") >= need).select("junction")
-        finished = _checkpoint(finished)
-        done.append(top.join(finished, "junction", "left_semi"))
-        pending = _checkpoint(pending.join(finished, "junction", "left_anti"))
-        if covers_all:
-            break
-        size *= 2
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out.select("junction", "neighbor", F.col("rank").cast("int"), "distance_km")
+    pts = _checkpoint(vertices.select("junction", "latitude", "longitude"))
+    parts = index_sites(pts.withColumnRenamed("junction", "site"), k)
+    near = nearest_sites(F.col("latitude"), F.col("longitude"), F.col("junction"), parts, k,
+                         None if exact else APPROXIMATE_LEAVES)
+    return (pts.select("junction", F.posexplode(near).alias("i", "near"))
+            .select("junction", F.col("near.site").alias("neighbor"), (F.col("i") + 1).alias("rank"), "near.distance_km"))
+
+
+def junction_sites(incidents: DataFrame) -> DataFrame:
+    """site, latitude and longitude: the mean place of each junction's rows with a usable fix, labels or not."""
+    name = F.trim("junction")
+    return (incidents.where(usable_fix() & (name != "")).groupBy(name.alias("site"))
+            .agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude")))
+
+
+def usable_fix() -> Column:
+    """Whether a row's coordinates are a place on earth other than the bad fix 0.0, 0.0."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    return F.coalesce(lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0)), F.lit(False))
+
+
+def fill_junctions(incidents: DataFrame) -> DataFrame:
+    """The incidents with missing junctions filled in by the nearest known one.
+
+    Names are compared without spaces around them, and a blank one is missing.  Two columns are added:
+    ``junction_missing`` and ``junction_km``, the distance to the junction filled in.  Without a usable fix
+    or any known junction, both stay null.
+    """
+    parts = index_sites(junction_sites(incidents), 1)
+    missing = F.coalesce(F.trim("junction") == "", F.lit(True))
+    asked = missing & usable_fix()
+    near = nearest_sites(F.when(asked, F.col("latitude")), F.when(asked, F.col("longitude")), F.lit(None).cast("string"), parts, 1)
+    rows = incidents.withColumns({"junction_missing": missing, "junction_km": F.get(near, F.lit(0))})
+    return rows.withColumns({"junction": F.when(F.col("junction_missing"), F.col("junction_km.site")).otherwise(F.col("junction")),
+                             "junction_km": F.col("junction_km.distance_km")})
 
 
 def pick_weights(knn: DataFrame, vertices: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadsense.operators import graph, routing
-from roadsense.operators.cleaning import dedup_rows
+from roadsense.operators.cleaning import dedup_rows, prepare_incidents
 from roadsense.session import fresh_dir
 from roadsense.sources.graph_store import load_graph, save_graph
 from roadsense.sources.tables import read_incident_log, read_route_requests
@@ -35,6 +35,14 @@ def approx_nearest_junctions(spark, data_dir, k: int = 10):
     return graph.nearest_junctions(vertices, k, exact=False).drop("rank")
 
 
+def fill_missing_junctions(spark, data_dir, out_dir: str | None = None):
+    """Write the processed incidents with missing junctions filled in; return what was filled in."""
+    path = out_dir or fresh_dir(spark, "filled_incidents")
+    graph.fill_junctions(prepare_incidents(read_incident_log(spark, data_dir))).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).where("junction_missing").select(
+        "incident_id", "reported_at", F.col("junction").alias("nearest_junction"), F.col("junction_km").alias("distance_km"))
+
+
 def build_junction_graph(spark, data_dir, out_dir: str | None = None, k: int = 10):
     """Build the graph, write vertex and edge tables, and return the edges as stored."""
     vertices, edges = _graph(spark, data_dir, k)
@@ -78,6 +86,12 @@ def plan_diversions(spark, data_dir, out_dir: str | None = None):
     return spark.read.parquet(path)
 
 
+def diversion_load(spark, data_dir):
+    """How many requested routes pass through each junction, and how often it closes itself."""
+    vertices, edges = _graph(spark, data_dir)
+    return routing.diversion_load(edges, vertices, read_route_requests(spark, data_dir))
+
+
 def dashboard_route_summary(spark, data_dir):
     vertices, edges = _graph(spark, data_dir)
     return routing.dashboard_routes(edges, vertices, read_route_requests(spark, data_dir))

@@ -7,25 +7,38 @@ import random
 import pytest
 
 from roadsense.functions.geo import ellipsoid_km_py
-from roadsense.operators import graph
+from roadsense.operators import graph, nearest
 
 
-@pytest.mark.parametrize("direct_pairs", [0, 10**9])
-def test_grid_knn_matches_brute_force(spark, monkeypatch, direct_pairs):
-    monkeypatch.setattr(graph, "DIRECT_PAIRS", direct_pairs)
+def made_up_places(crowd: int) -> list[tuple[str, float, float]]:
+    """A dense cluster, a crowd at one place, some places at equal distances and a stray 0.0 fix."""
     rnd = random.Random(7)
-    # Made-up junctions: a dense cluster, duplicates of one location and a stray 0.0 fix.
     pts = [(f"J{i:03d}", 21.1 + rnd.random() * 0.2, 79.0 + rnd.random() * 0.2) for i in range(150)]
-    pts += [("Dup1", 21.15, 79.05), ("Dup2", 21.15, 79.05), ("Stray", 0.0, 0.0)]
+    pts += [(f"Dup{i:05d}", 21.15, 79.05) for i in range(crowd)]
+    return pts + [("Stray", 0.0, 0.0), *((f"Row{i}", 40.0, 10.0 + i) for i in range(20))]
+
+
+@pytest.mark.parametrize(("crowd", "part_sites"), [(2, 200_000), (2, 40), (3000, 200_000)])
+def test_nearest_junctions_match_brute_force(spark, monkeypatch, crowd, part_sites):
+    monkeypatch.setattr(graph, "index_sites", lambda sites, k: nearest.index_sites(sites, k, part_sites))
+    pts = made_up_places(crowd)
     v = spark.createDataFrame(pts, "junction string, latitude double, longitude double")
     got = {}
     for r in graph.nearest_junctions(v, k=10).collect():
         got.setdefault(r.junction, []).append((r.rank, r.neighbor))
-    for a, la, lo in pts:
+    assert len(got) == len(pts)
+    for a, la, lo in [*pts[:155], *pts[-25:]]:
         exp = sorted((ellipsoid_km_py(la, lo, lb, ob), b) for b, lb, ob in pts if b != a)[:10]
         assert [b for _, b in exp] == [b for _, b in sorted(got[a])], a
 
 
+def test_few_or_no_junctions(spark):
+    v = spark.createDataFrame([("A", 1.0, 2.0), ("B", 1.0, 2.5)], "junction string, latitude double, longitude double")
+    assert {(r.junction, r.neighbor, r["rank"]) for r in graph.nearest_junctions(v).collect()} == {("A", "B", 1), ("B", "A", 1)}
+    assert graph.nearest_junctions(v.where("junction = 'A'")).collect() == []
+    assert graph.nearest_junctions(v.where("junction = 'C'")).collect() == []
+
+
 def test_components_match_union_find(spark):
     rnd = random.Random(11)
     # Made-up junctions in three far-apart clusters, so k = 3 links never cross clusters.
