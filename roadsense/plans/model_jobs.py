@@ -7,10 +7,11 @@ it is missing).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roadsense.functions.calendar import SERVE_PEAK_HOURS, TRAIN_PEAK_HOURS, peak_flag, weekend_flag
-from roadsense.operators import evaluation, features, model as closure, resources, risk
+from roadsense.operators import calibration, evaluation, features, model as closure, resources, risk
 from roadsense.operators.cleaning import dedup_rows, prepare_incidents
 from roadsense.session import fresh_dir, shared_root
 from roadsense.sources import model_store
@@ -93,6 +94,25 @@ def closure_model(spark: SparkSession, data_dir: str, params: closure.ModelParam
     return _LOADED[folder]
 
 
+def calibration_curve(spark: SparkSession, data_dir: str):
+    """The curve saved with the model that makes its probabilities realistic, fitted on the training rows."""
+    pipeline, meta = closure_model(spark, data_dir)
+    folder = f"{meta['path']}/calibration"
+    path = model_store.find_committed(spark, folder)
+    if path is None:
+        scored = closure.score(pipeline, _train_rows(spark, data_dir), PROBABILITY)
+        curve = calibration.fit_calibration(scored, PROBABILITY, LABEL)
+        path = model_store.save_committed(spark, folder, PipelineModel(stages=[curve]), {"groups": calibration.GROUPS})
+    return model_store.load(spark, path)[0].stages[0]
+
+
+def calibrate_closure_probabilities(spark, data_dir):
+    """Raw and realistic closure probability of every hold-out row."""
+    scored = _holdout_scored(spark, data_dir)
+    return calibration.calibrate(calibration_curve(spark, data_dir), scored, PROBABILITY, "calibrated_probability").select(
+        *features.KEYS, LABEL, F.col(PROBABILITY).alias("raw_probability"), "calibrated_probability")
+
+
 def _holdout_scored(spark, data_dir):
     pipeline, _ = closure_model(spark, data_dir)
     test = _split(spark, data_dir).where(F.col("split") == "test")
@@ -144,7 +164,11 @@ def feature_importance_ranking(spark, data_dir):
 def feedback_rows(spark, data_dir, trim_day: bool = False) -> DataFrame:
     """Every labelled processed row with the four prediction columns (serving flags)."""
     pipeline, _ = closure_model(spark, data_dir)
-    rows = _labelled(spark, data_dir, SERVE_PEAK_HOURS, trim_day, keep_all=True)
+    return judge_predictions(pipeline, _labelled(spark, data_dir, SERVE_PEAK_HOURS, trim_day, keep_all=True))
+
+
+def judge_predictions(pipeline, rows: DataFrame) -> DataFrame:
+    """Labelled feature rows with what the model predicts for them and how far off it is."""
     scored = closure.score(pipeline, rows, "predicted_probability")
     y = F.col(LABEL).cast("int")
     pred = (F.col("predicted_probability") >= 0.5).cast("int")

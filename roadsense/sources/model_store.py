@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -53,5 +54,20 @@ def save_committed(spark: SparkSession, folder: str, model: PipelineModel, meta:
 
 
 def load(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
-    meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+    """A saved pipeline and what was noted with it, its own folder (``path``) included."""
+    meta = json.loads(spark.read.text(f"{path}/meta").first()[0]) | {"path": path}
     return PipelineModel.load(f"{path}/pipeline"), meta
+
+
+def promote(spark: SparkSession, registry: str, model: PipelineModel, meta: dict) -> str:
+    """Save a model as the one that :func:`load_promoted` gives from now on; earlier ones stay."""
+    return save_committed(spark, f"{registry}/{time.time_ns():020d}", model, meta)
+
+
+def load_promoted(spark: SparkSession, registry: str) -> tuple[PipelineModel, dict]:
+    fs, p = _fs(spark, registry)
+    turns = sorted((st.getPath().getName() for st in fs.listStatus(p)), reverse=True) if fs.exists(p) else []
+    for turn in turns:
+        if path := find_committed(spark, f"{registry}/{turn}"):
+            return load(spark, path)
+    raise FileNotFoundError(f"no model is promoted under {registry}")
