@@ -64,7 +64,7 @@ KINDS = [
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@",
          "mail|contact|write", 0.9),
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", "ip|address|host|server", 0.6),
-    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9][\x20-]?[0-9]", "card|visa|credit|payment", 0.7),
+    Kind("card", r"[0-9](?:[\x20-]?[0-9]){15,}+", r"[0-9](?:[\x20-]?[0-9]){15}", "card|visa|credit|payment", 0.7),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", "phone|tel|call|mobile|fax", 0.7),
     Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({_IBAN})(?![A-Za-z0-9]))[A-Z]{{2}}", r"[A-Z]{2}[0-9]{2}",
          "iban|account|bank|konto", 0.8, always=False, ahead=2),
@@ -102,40 +102,35 @@ def confirmed(kind: str, text: Column) -> Column:
     return _mod97(text) == 1 if kind == "iban" else F.lit(True)
 
 
-def _proposed(text: Column, kind: Kind) -> Column:
-    """Spans (start, end, value) of the kind's matches: what lies between the matches gives their places."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
+SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
+
+
+def _found(text: Column, kind: Kind, min_score: float) -> Column:
+    """Spans of one kind: what lies between the matches gives their places, and only confirmed ones are kept."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(SPANS).alias("spans"))
 
     def step(now: Column, part: Column) -> Column:
-        begin = now["at"] + F.length(part["gap"])
-        end = begin + F.length(part["value"])
-        after = begin + kind.ahead if kind.ahead else end
-        return F.struct(after.alias("at"), F.when(part["value"].isNull(), now["spans"]).otherwise(F.array_append(
-            now["spans"], F.struct(begin.alias("start"), end.alias("end"), part["value"].alias("value")))).alias("spans"))
+        begin, value = now["at"] + F.length(part["gap"]), part["value"]
+        before = F.right(F.concat(now["before"], part["gap"]), F.lit(CONTEXT_CHARS))
+        taken = F.left(value, F.lit(kind.ahead)) if kind.ahead else value
+        near = before.rlike(rf"(?i)\b(?:{kind.context})")
+        score = F.when(near, F.lit(kind.score + (1 - kind.score) / 2)).otherwise(F.lit(kind.score))
+        span = F.struct(F.lit(kind.name).alias("kind"), begin.alias("start"), (begin + F.length(value)).alias("end"), score.alias("score"))
+        good = confirmed(kind.name, value) if kind.always else confirmed(kind.name, value) & (score >= min_score)
+        return F.when(value.isNull(), now).otherwise(F.struct(
+            (begin + F.length(taken)).alias("at"), F.right(F.concat(before, taken), F.lit(CONTEXT_CHARS)).alias("before"),
+            F.when(good, F.array_append(now["spans"], span)).otherwise(now["spans"]).alias("spans")))
 
     parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.ahead > 0))).alias("value"))
-    return F.when(text.rlike(kind.hint), F.aggregate(parts, start, step, lambda now: now["spans"]))
+    found = F.when(text.rlike(kind.hint), F.aggregate(parts, start, step, lambda now: now["spans"]))
+    return F.coalesce(found, F.array().cast(SPANS))
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "spans",
                        min_score: float = MIN_SCORE) -> DataFrame:
     """The documents with an array of spans (kind, start, end, score), by kind and then by place."""
-    def scored(kind: Kind) -> Column:
-        def span(s: Column) -> Column:
-            before = F.substring(docs[text_col], F.greatest(s["start"] - CONTEXT_CHARS + 1, F.lit(1)),
-                                 F.least(s["start"], F.lit(CONTEXT_CHARS)))
-            near = before.rlike(rf"(?i)\b(?:{kind.context})")
-            score = F.when(near, F.lit(kind.score + (1 - kind.score) / 2)).otherwise(F.lit(kind.score))
-            return F.struct(F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-                            score.alias("score"))
-
-        found = F.transform(F.filter(_proposed(docs[text_col], kind), lambda s: confirmed(kind.name, s["value"])), span)
-        if not kind.always:
-            found = F.filter(found, lambda s: s["score"] >= min_score)
-        return F.coalesce(found, F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>"))
-
-    return docs.withColumn(out_col, F.concat(*map(scored, KINDS)))
+    return docs.withColumn(out_col, F.concat(*(_found(docs[text_col], kind, min_score) for kind in KINDS)))
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text", min_score: float = MIN_SCORE) -> DataFrame:

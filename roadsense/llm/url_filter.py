@@ -36,6 +36,7 @@ class Node:
     below: dict[str, Node] = field(default_factory=dict)
     paths: Node | None = None
     ends: dict[str, Rule] = field(default_factory=dict)
+    longest: int = 0  # of the ends
 
     def child(self, label: str) -> Node:
         return self.below.setdefault(label, Node())
@@ -56,6 +57,7 @@ def build_trie(rules: Iterable[Rule]) -> Node:
             node = node.child(segment)
         if last not in node.ends or rule.verdict == "block":
             node.ends[last] = rule
+            node.longest = max(node.longest, len(last))
     return root
 
 
@@ -63,7 +65,7 @@ def _longest_path(node: Node, path: str) -> Rule | None:
     best = None
     for segment in path.split("/"):
         if node.ends:
-            for n in range(len(segment), -1, -1):
+            for n in range(min(len(segment), node.longest), -1, -1):
                 if segment[:n] in node.ends:
                     best = node.ends[segment[:n]]
                     break

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,59 @@ def test_longest_url_rule_wins(spark):
     assert keep_allowed(pages, rules).count() == 6 and judge_urls(pages, []).where("url_filter.rule is null").count() == 8
 
 
+def test_url_rules_equal_trying_every_rule(spark):
+    """Made-up URLs and rules from a few labels and letters, and a segment of a million characters."""
+    rng = random.Random(4)
+    hosts = [".".join(rng.choices(["a", "b", "org"], k=rng.randrange(1, 4))) for _ in range(40)]
+    paths = ["/" + "".join(rng.choices("ab/", k=rng.randrange(6))) for _ in range(40)]
+    rules = [Rule(rng.choice(["allow", "block"]), rng.choice(hosts), rng.choice(paths)) for _ in range(60)]
+    urls = [f"http://{rng.choice(hosts)}{rng.choice(paths)}{'a' * rng.randrange(3)}" for _ in range(300)] + ["http://a/" + "ab" * 500_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+
+    def fits(rule: Rule, host: str, path: str) -> bool:
+        return f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+
+    for r in judge_urls(pages, rules).collect():
+        host, path = urls[r.page_id][7:].split("/", 1)
+        good = [x for x in rules if fits(x, host, f"/{path}")]
+        best = max(good, key=lambda x: (x.host.count("."), len(x.path), x.verdict == "block"), default=None)
+        assert (r.url_filter.rule, r.url_filter.verdict) == ((best.host + best.path, best.verdict) if best else (None, "allow"))
+
+
+BASE_PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def passes(kind: str, value: str) -> bool:
+    digits = [int(c) for c in value if c.isdigit()]
+    if kind == "ip":
+        return all(int(p) <= 255 for p in value.split("."))
+    if kind == "card":
+        doubled = sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2]) + sum(digits[-1::-2])
+        return 16 <= len(digits) <= 19 and doubled % 10 == 0
+    return kind == "email" or 8 <= len(digits) <= 15
+
+
+def test_base_spans_equal_plain_patterns(spark):
+    """Made-up texts from the characters that numbers and addresses are made of."""
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("0123456789" * 3 + " -.+()@ae\u00e9", k=rng.randrange(200))) for _ in range(1500)]
+    texts += ["4111 1111 1111 1111 " * 3, "x 4111111111111111\u00e9 4111-1111-1111-1111", *ODD]
+    spans = find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    for text, r in zip(texts, spans, strict=True):
+        wanted = [(kind, *m.span()) for kind, pattern in BASE_PATTERNS.items() for m in re.finditer(pattern, text or "")
+                  if passes(kind, m[0])]
+        assert [(s.kind, s.start, s.end) for s in r.spans if s.kind in BASE_PATTERNS] == wanted
+
+
+def test_tables_of_numbers_take_seconds(spark):
+    """A made-up text with 100,000 numbers; with time in the square of their count it would take minutes."""
+    text = " | ".join(f"{i % 10_000}.5" for i in range(100_000))
+    begun = time.monotonic()
+    assert find_personal_data(documents(spark, [text + " a@b.org"])).first().spans[0].kind == "email"
+    assert time.monotonic() - begun < 60
+
+
 def test_personal_data_with_places_and_checks(spark):
     """Addresses and numbers are made up."""
     texts = ["é mail a.b@c.example.com, _x@d.org", "1.2.3.4.5 and 300.1.1.1 at 001.2.3.255", "4111 1111 1111 1111 or 4111 1111 1111 1112",
