@@ -21,3 +21,12 @@ def test_pipeline_on_planted_documents(spark, tmp_path):
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in rows} == set(range(20)) and all(r.exact and r.token_ids for r in rows)
+
+
+def test_the_token_budget_adds_up(spark, odd):
+    import corpus_pipeline
+
+    kept = corpus_pipeline.run(spark, odd).selectExpr("count(*)", "sum(size(token_ids))").first()
+    budget = corpus_pipeline.token_budget(spark, odd)
+    assert tuple(budget.selectExpr("sum(documents)", "sum(tokens)").first()) == tuple(kept)
+    assert budget.count() == budget.select("source", "lang").distinct().count() > 1
