@@ -62,3 +62,10 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")
     return docs
+
+
+def token_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens that each source and language has left after all stages, to plan a training mix."""
+    tokens = F.size("token_ids").cast("long")
+    return run(spark, data_dir).groupBy("source", "lang").agg(
+        F.count("*").alias("documents"), F.sum(tokens).alias("tokens"), F.avg(tokens).alias("tokens_per_document"))
