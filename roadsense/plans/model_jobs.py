@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from roadsense.functions.calendar import SERVE_PEAK_HOURS, TRAIN_PEAK_HOURS, peak_flag, weekend_flag
-from roadsense.operators import calibration, evaluation, features, model as closure, resources, risk
+from roadsense.functions.calendar import SERVE_PEAK_HOURS, TRAIN_PEAK_HOURS
+from roadsense.operators import calibration, evaluation, features, model as closure, resources, risk, slots
 from roadsense.operators.cleaning import dedup_rows, prepare_incidents
 from roadsense.session import fresh_dir, shared_root
 from roadsense.sources import model_store
@@ -293,9 +293,15 @@ def zone_resource_demand(spark, data_dir):
 def score_what_if_events(spark, data_dir):
     """Scenarios scored with weekend and peak flags derived from day and hour."""
     pipeline, _ = closure_model(spark, data_dir)
-    events = _event_rows(spark, data_dir).withColumns({
-        "is_weekend": weekend_flag("day_name"), "is_peak_hour": peak_flag("hour", SERVE_PEAK_HOURS)})
-    scored = closure.score(pipeline, events, PROBABILITY)
+    scored = closure.score(pipeline, slots.with_flags(_event_rows(spark, data_dir)), PROBABILITY)
     return resources.what_if_columns(scored, PROBABILITY).select(
         "request_id", "is_weekend", "is_peak_hour", PROBABILITY, "impact_banner", "police_needed",
         "barricades_needed")
+
+
+def best_event_slots(spark, data_dir):
+    """The weekday and hour in which each planned event would least likely close a road."""
+    pipeline, meta = closure_model(spark, data_dir)
+    planned = slots.with_flags(_event_rows(spark, data_dir).where(F.lower("event_type") == "planned"))
+    scored = closure.score(pipeline, planned, PROBABILITY)
+    return slots.best_slot(slots.slot_probabilities(pipeline, meta["feature_names"], scored, "_chances"), "_chances", PROBABILITY)
