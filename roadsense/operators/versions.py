@@ -8,11 +8,10 @@ batch twice, or batches in any order, gives the same table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from roadsense.sources.tables import INCIDENT_COLUMNS
+from roadsense.sources.parted import PartedTable
+from roadsense.sources.tables import INCIDENT_COLUMNS, INCIDENT_LOG_SCHEMA
 
 VERSIONS_COLUMN = "seen_versions"
 
@@ -43,59 +42,21 @@ def current_view(table: DataFrame) -> DataFrame:
 
 
 class CurrentIncidentTable:
-    """A Parquet table of current incidents, updated batch by batch.
+    """A stored table of current incidents, updated batch by batch in hash buckets of incident_id.
 
-    Each merge writes a new snapshot folder, then an empty commit marker named
-    after it.  Readers take the highest committed snapshot, so they always see
-    a complete one and an interrupted merge leaves the previous one in force.
-    Nothing is ever deleted or renamed.
+    A batch rewrites only the buckets of its incidents.  Choose ``buckets`` for a bucket of about
+    1 GB at the table's expected size; it can't change later.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _hpath(self, p: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(p)
-
-    def _fs(self):
-        return self._hpath(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def _commits(self) -> list[tuple[int, str]]:
-        fs = self._fs()
-        folder = self._hpath(f"{self.path}/_commits")
-        if not fs.exists(folder):
-            return []
-        out = []
-        for st in fs.listStatus(folder):
-            version, _, tag = st.getPath().getName().partition("-")
-            if version.isdigit() and tag:
-                out.append((int(version), tag))
-        return sorted(out)
-
-    def current_version(self) -> int | None:
-        commits = self._commits()
-        return commits[-1][0] if commits else None
-
-    def read_table(self) -> DataFrame | None:
-        commits = self._commits()
-        if not commits:
-            return None
-        version, tag = commits[-1]
-        return self.spark.read.parquet(f"{self.path}/v{version:06d}-{tag}")
-
-    def apply(self, batch: DataFrame) -> int:
-        """Merge one batch of log rows; returns the new snapshot version."""
-        v = self.current_version()
-        merged = merge_versions(self.read_table(), batch)
-        nxt = 0 if v is None else v + 1
-        tag = uuid.uuid4().hex
-        merged.write.mode("errorifexists").parquet(f"{self.path}/v{nxt:06d}-{tag}")
-        self._fs().create(self._hpath(f"{self.path}/_commits/{nxt:06d}-{tag}"), False).close()
-        return nxt
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+        self.table = PartedTable(spark, path, F.pmod(F.xxhash64("incident_id"), F.lit(buckets)))
+
+    def apply(self, batch: DataFrame) -> list[str]:
+        """Merge one batch of log rows; returns the buckets that were rewritten."""
+        return self.table.merge(batch, merge_versions)
 
     def read(self) -> DataFrame:
-        t = self.read_table()
-        if t is None:
-            raise FileNotFoundError(f"no snapshot in {self.path}")
-        return current_view(t)
+        rows = self.table.read()
+        if rows is None:
+            rows = to_version_rows(self.table.spark.createDataFrame([], INCIDENT_LOG_SCHEMA))
+        return current_view(rows)

@@ -18,10 +18,12 @@ from roadsense.functions.rules import alert_level
 from roadsense.functions.timeparse import ntz_as_utc, parse_start_time
 from roadsense.functions.rounding import round_even
 from roadsense.operators import cleaning, features, model as closure, versions
+from roadsense.sources.parted import PartedTable
 from roadsense.sources.tables import INCIDENT_LOG_SCHEMA
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 COPY_KEY = ["incident_id", "reported_at"]
+COUNT_PART_DAYS = 28
 
 
 def read_incident_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
@@ -126,26 +128,21 @@ def stream_hourly_junction_counts(spark, source_dir, out_dir, checkpoint_dir, gl
                .agg(F.count(F.lit(1)).alias("incidents"),
                     F.count_if(F.col("requires_road_closure")).alias("closures"))
                .select("junction", F.col("window.start").alias("window_start"), "incidents", "closures"))
-    table = f"{out_dir}/counts"
+    # A batch mostly holds recent starts, so it rewrites the last weeks only.
+    table = PartedTable(spark, f"{out_dir}/counts", F.floor(F.unix_seconds("window_start") / (COUNT_PART_DAYS * 86400)))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        current = _latest_snapshot(session, table)
+    def newest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         if current is None:
-            merged = batch
-        else:
-            merged = current.join(batch.select("junction", "window_start"), ["junction", "window_start"],
-                                  "left_anti").unionByName(batch)
-        _commit_snapshot(session, table, batch_id, merged)
+            return batch
+        keys = ["junction", "window_start"]
+        return current.join(batch.select(keys), keys, "left_anti").unionByName(batch)
 
-    q2 = (windows.writeStream.outputMode("update").foreachBatch(upsert)
+    q2 = (windows.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.merge(batch, newest))
           .option("checkpointLocation", f"{checkpoint_dir}/counts").trigger(availableNow=True).start())
     _run(q1)
     _run(q2)
-    snap = _latest_snapshot(spark, table)
-    if snap is None:
-        return spark.createDataFrame([], "junction string, window_start timestamp, incidents long, closures long")
-    return snap.select("junction", "window_start", F.col("incidents").cast("long"), F.col("closures").cast("long"))
+    counts = table.read()
+    return counts if counts is not None else spark.createDataFrame([], windows.schema)
 
 
 def stream_closure_alerts(spark, source_dir, out_dir, checkpoint_dir, pipeline: PipelineModel,
@@ -165,10 +162,7 @@ def stream_latest_versions(spark, source_dir, out_dir, checkpoint_dir, glob="*.p
     """Merge each arriving batch into the current-incident table by incident_id."""
     table = versions.CurrentIncidentTable(spark, out_dir)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        versions.CurrentIncidentTable(batch.sparkSession, out_dir).apply(batch)
-
-    q = (read_incident_stream(spark, source_dir, glob).writeStream.foreachBatch(merge)
+    q = (read_incident_stream(spark, source_dir, glob).writeStream.foreachBatch(lambda batch, _: table.apply(batch))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(q)
     return table.read()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadsense.operators.cleaning import prepare_incidents
@@ -57,6 +58,35 @@ def test_current_table_commits(spark, odd):
     assert table.read().count() == log.select("incident_id").distinct().count()
 
 
+def test_a_small_batch_rewrites_only_its_buckets(spark, odd):
+    log = read_incident_log(spark, odd)
+    table = CurrentIncidentTable(spark, tempfile.mkdtemp(prefix="current-", dir="/tmp") + "/t")
+    assert table.read().count() == 0 and table.apply(log.limit(0)) == []
+    assert len(table.apply(log)) == 16
+    before, rows = table.table.parts(), sorted(map(str, table.read().collect()))
+    one = log.where(F.col("incident_id") == log.first().incident_id)
+    touched = table.apply(one)
+    after = table.table.parts()
+    assert len(touched) == 1 and {p for p in before if before[p] != after[p]} == set(touched)
+    assert sorted(map(str, table.read().collect())) == rows
+    with pytest.raises(ValueError, match="kept in parts by"):
+        CurrentIncidentTable(spark, table.table.path, buckets=8).read()
+
+
+def test_an_interrupted_merge_leaves_the_table(spark, odd):
+    log = read_incident_log(spark, odd)
+    table = CurrentIncidentTable(spark, tempfile.mkdtemp(prefix="current-", dir="/tmp") + "/t")
+    table.apply(log.limit(50))
+    before = table.table.parts()
+
+    def fail(current, rows):
+        return rows.withColumn("latitude", F.raise_error(F.lit("the power went out")).cast("double"))
+
+    with pytest.raises(Exception, match="the power went out"):
+        table.table.merge(log, fail)
+    assert table.table.parts() == before and table.read().count() > 0
+
+
 def test_hourly_counts_in_any_batch_order(spark, odd):
     """Later reports arriving first change no count."""
     log = read_incident_log(spark, odd)
