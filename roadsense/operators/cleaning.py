@@ -7,6 +7,7 @@ values) stay.  Column roles are bound by name from the fixed schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from roadsense.functions.calendar import day_name_of, hour_of, month_name_of
 from roadsense.functions.rules import impact_category, impact_score
@@ -55,6 +56,29 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip().lower() for c in df.columns])
 
 
+def bind_columns(log: DataFrame, mapping: dict[str, str], schema: StructType) -> DataFrame:
+    """The columns of another log under the names, types and order of ``schema``.
+
+    ``mapping`` says for each column of ``schema`` which of the log's columns holds it.  Names match
+    without regard to case and surrounding spaces; unmapped columns are left out.  Nothing is guessed:
+    a column that is not mapped, mapped twice, or not exactly once in the log raises a ValueError.
+    """
+    held = [c.strip().lower() for c in log.columns]
+    wanted = {name: column.strip().lower() for name, column in mapping.items()}
+    for name in [*schema.names, *wanted]:
+        column = wanted.get(name)
+        if name not in schema.names:
+            raise ValueError(f"the mapping names {name}, which is no column of the table")
+        if column is None:
+            raise ValueError(f"the mapping leaves out {name}")
+        if list(wanted.values()).count(column) > 1:
+            raise ValueError(f"the mapping uses {mapping[name]} more than once")
+        if held.count(column) != 1:
+            raise ValueError(f"the log holds {mapping[name]} {held.count(column)} times, not once")
+    by_place = log.toDF(*map(str, range(len(held))))
+    return by_place.select(*[F.col(str(held.index(wanted[f.name]))).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def table_profile(log: DataFrame) -> DataFrame:
     """Raw rows, rows left after exact duplicates are removed, and the column list.
 

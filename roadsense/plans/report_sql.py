@@ -195,3 +195,17 @@ SELECT r.junction, strftime(r.month, '%Y-%m') AS year_month, r.incidents, r.clos
        p.closure_rate_pct AS previous_rate_pct, r.closure_rate_pct - p.closure_rate_pct AS change_pct_points,
        r.closure_rate_pct > p.closure_rate_pct AS getting_worse
 FROM rates r LEFT JOIN rates p ON p.junction = r.junction AND p.month = r.month - INTERVAL 1 MONTH"""
+CLOSURE_HISTORY = f"""WITH {DEDUP}, v AS (
+  SELECT incident_id, reported_at, junction, zone, requires_road_closure AS closed,
+         lead(reported_at) OVER (PARTITION BY incident_id ORDER BY reported_at) AS next_at FROM deduped),
+{", ".join(f"""{place}_history AS (
+  SELECT r.incident_id, r.reported_at, count(*) AS incidents, count_if(h.closed) AS closures
+  FROM v r JOIN v h ON h.{place} = r.{place} AND h.incident_id <> r.incident_id AND h.reported_at < r.reported_at
+    AND h.reported_at >= r.reported_at - INTERVAL 720 HOUR AND (h.next_at IS NULL OR h.next_at >= r.reported_at)
+  GROUP BY ALL)""" for place in ("junction", "zone"))}
+SELECT incident_id, reported_at,
+  CASE WHEN junction IS NOT NULL THEN coalesce(j.incidents, 0) END AS junction_incidents,
+  CAST(CASE WHEN junction IS NOT NULL THEN coalesce(j.closures, 0) END AS BIGINT) AS junction_closures,
+  CASE WHEN zone IS NOT NULL THEN coalesce(z.incidents, 0) END AS zone_incidents,
+  CAST(CASE WHEN zone IS NOT NULL THEN coalesce(z.closures, 0) END AS BIGINT) AS zone_closures
+FROM v LEFT JOIN junction_history j USING (incident_id, reported_at) LEFT JOIN zone_history z USING (incident_id, reported_at)"""

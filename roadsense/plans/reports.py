@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from roadsense.operators import cleaning, explore, quality, risk
+from roadsense.operators import cleaning, explore, history, quality, risk
 from roadsense.sources.csv_exchange import read_csv, read_delivery, write_csv
 from roadsense.sources.tables import INCIDENT_LOG_SCHEMA, read_incident_log
 from roadsense.session import fresh_dir
@@ -54,6 +54,12 @@ def prepare_incidents_from_csv(spark: SparkSession, csv_dir: str, out_dir: str |
     return _write_processed(delivered.rows, out)
 
 
+def prepare_foreign_log(log: DataFrame, mapping: dict[str, str], out_dir: str | None = None) -> DataFrame:
+    """The same from a log with other column names; ``mapping`` gives the log's name of each incident-log column."""
+    bound = cleaning.bind_columns(log, mapping, INCIDENT_LOG_SCHEMA)
+    return _write_processed(bound, out_dir or fresh_dir(log.sparkSession, "processed_incidents"))
+
+
 def table_profile(spark, data_dir):
     return cleaning.table_profile(read_incident_log(spark, data_dir))
 
@@ -188,3 +194,8 @@ def zone_peak_load(spark, data_dir):
 def junction_hotspot_trend(spark, data_dir):
     """Monthly closure rate of each junction and its change from the month before."""
     return risk.junction_hotspot_trend(_timed(spark, data_dir, "junction"))
+
+
+def closure_history_features(spark, data_dir):
+    """Recent incidents and closures at each incident's junction and zone, as known when it was reported."""
+    return history.closure_history(_deduped(spark, data_dir, "junction", "zone", LABEL))

@@ -38,6 +38,7 @@ CASES = [
     (reports.junction_incident_profile, sql.JUNCTION_INCIDENT_PROFILE, False),
     (reports.zone_peak_load, sql.ZONE_PEAK_LOAD, False),
     (reports.junction_hotspot_trend, sql.JUNCTION_HOTSPOT_TREND, False),
+    (reports.closure_history_features, sql.CLOSURE_HISTORY, False),
     (graph_jobs.junction_vertices, sql.JUNCTION_VERTICES, False),
     (graph_jobs.route_request_distances, sql.ROUTE_REQUEST_DISTANCES, False),
     (model_jobs.closure_feature_table, sql.CLOSURE_FEATURE_TABLE, False),
