@@ -14,6 +14,7 @@ lower-cased.
 Odd input: null and empty texts have no words and match nothing; repeated rows
 are judged one by one; an item without words matches nothing; an item without an
 id is reported under the empty id; an empty benchmark leaves every document.
+A large benchmark is searched in several passes, so that a task holds one part of it at a time.
 All columns of the documents are kept, and the result column may be renamed.
 """
 
@@ -27,13 +28,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadsense.llm.columns import free_name
 from roadsense.llm.word_arrays import PUNCTUATION, find_words, hash_spans, text_blocks
 
 WINDOW = 10
-#: Size bound of what is broadcast: about 50 bytes a word.
+#: Words of the benchmark that are broadcast at once, at about 50 bytes each; more take several passes.
 MAX_BENCHMARK_WORDS = 4_000_000
 MATCH_TYPE = ("n_words long, n_hit long, "
-              "matches array<struct<item_id string, item_word int, doc_word int, n_words int>>")
+              "matches array<struct<item_id string, item_word int, doc_word int, n_words int>>, "
+              "hits array<struct<start int, end int>>")
 
 
 @dataclass
@@ -54,15 +57,18 @@ def _keys(numbers: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(numbers, ">u4").view(f"S{4 * numbers.shape[1]}").ravel()
 
 
-def benchmark_suffixes(benchmark: DataFrame, window: int = WINDOW, id_col: str = "item_id", text_col: str = "text",
-                       max_words: int = MAX_BENCHMARK_WORDS) -> Suffixes:
-    """Number the benchmark's words and collect the windows at all its suffixes.
-
-    Raises ValueError for more than ``max_words`` words; check such a benchmark in parts.
-    """
+def benchmark_parts(benchmark: DataFrame, max_words: int = MAX_BENCHMARK_WORDS, id_col: str = "item_id",
+                    text_col: str = "text") -> list[DataFrame]:
+    """The benchmark, cut by item into parts of about half of ``max_words`` if it has more, at eight characters a word."""
     size = benchmark.select(F.sum(F.length(text_col))).first()[0] or 0
-    if size > 8 * max_words:
-        raise ValueError(f"the benchmark has {size} characters; check it in parts of at most {8 * max_words}")
+    if size <= 8 * max_words:
+        return [benchmark]
+    parts = -(-size // (4 * max_words))
+    return [benchmark.where(F.pmod(F.xxhash64(id_col), F.lit(parts)) == i) for i in range(parts)]
+
+
+def benchmark_suffixes(benchmark: DataFrame, window: int = WINDOW, id_col: str = "item_id", text_col: str = "text") -> Suffixes:
+    """Number the benchmark's words and collect the windows at all its suffixes."""
     rows = benchmark.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")), text_col).collect()
     hashes, spans = [], []
     for first, data, offsets in text_blocks(pa.array([r[1] for r in rows], pa.large_string())):
@@ -141,7 +147,15 @@ def search_shard(texts: pa.Array, suffixes: Suffixes, window: int = WINDOW) -> p
     order = np.argsort(start, kind="stable")
     start, end = start[order], (start + suffixes.lengths[which])[order]
     reached = np.maximum.accumulate(np.concatenate([[0], end]))[:-1]
-    n_hit = np.bincount(rows[at][order], np.maximum(end - np.maximum(start, reached), 0), len(texts)).astype(np.int64)
+    in_row = rows[at][order]
+    n_hit = np.bincount(in_row, np.maximum(end - np.maximum(start, reached), 0), len(texts)).astype(np.int64)
+    opens = np.flatnonzero((start > reached) | (np.diff(in_row, prepend=-1) != 0))
+    closes = np.concatenate([opens[1:], [len(end)]])[:len(opens)] - 1
+    hit_row = in_row[opens]
+    hits = pa.StructArray.from_arrays([
+        pa.array(start[opens] - base[hit_row], pa.int32()),
+        pa.array(np.maximum.accumulate(end)[closes] - base[hit_row], pa.int32())], names=["start", "end"])
+    hits = pa.ListArray.from_arrays(pa.array(np.searchsorted(hit_row, np.arange(len(texts) + 1)), pa.int32()), hits)
 
     place, hit = _spread(suffixes.first[which], suffixes.first[which + 1])
     row, word, length = rows[at][hit], words[at][hit], suffixes.lengths[which][hit]
@@ -161,26 +175,50 @@ def search_shard(texts: pa.Array, suffixes: Suffixes, window: int = WINDOW) -> p
         names=["item_id", "item_word", "doc_word", "n_words"])
     offsets = pa.array(np.searchsorted(row[best], np.arange(len(texts) + 1)), pa.int32())
     return pa.StructArray.from_arrays(
-        [pa.array(counts), pa.array(n_hit), pa.ListArray.from_arrays(offsets, found)],
-        names=["n_words", "n_hit", "matches"])
+        [pa.array(counts), pa.array(n_hit), pa.ListArray.from_arrays(offsets, found), hits],
+        names=["n_words", "n_hit", "matches", "hits"])
 
 
 def benchmark_matches(text: Column | str, suffixes: Broadcast, window: int = WINDOW) -> Column:
-    """Struct column: n_words, n_hit and the longest match of each benchmark item found."""
+    """Struct column: n_words, n_hit, the longest match of each benchmark item found, and the words hit."""
     def search(texts: pa.Array) -> pa.Array:
         return search_shard(texts, suffixes.value, window)
 
     return F.arrow_udf(search, MATCH_TYPE)(text)
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window: int = WINDOW,
-                       out_col: str = "contamination") -> DataFrame:
-    """The documents with a column that holds their benchmark matches."""
-    suffixes = docs.sparkSession.sparkContext.broadcast(benchmark_suffixes(benchmark, window))
-    return docs.withColumn(out_col, benchmark_matches(docs[text_col], suffixes, window))
+def _join_matches(one: Column, other: Column) -> Column:
+    """The matches of two parts of a benchmark in the same text; words that both hit count once."""
+    hits = F.array_sort(F.concat(one["hits"], other["hits"]))
+    start = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n_hit"))
 
+    def step(now: Column, hit: Column) -> Column:
+        new = hit["end"] - F.greatest(now["end"], hit["start"])
+        return F.struct(F.greatest(now["end"], hit["end"]).alias("end"), (now["n_hit"] + F.greatest(new, F.lit(0))).alias("n_hit"))
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window: int = WINDOW) -> DataFrame:
+    return F.struct(one["n_words"].alias("n_words"), F.aggregate(hits, start, step, lambda now: now["n_hit"]).alias("n_hit"),
+                    F.concat(one["matches"], other["matches"]).alias("matches"), hits.alias("hits"))
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window: int = WINDOW,
+                       out_col: str = "contamination", max_words: int = MAX_BENCHMARK_WORDS) -> DataFrame:
+    """The documents with a column that holds their benchmark matches."""
+    first, *others = benchmark_parts(benchmark, max_words)
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    docs = docs.withColumn(out_col, benchmark_matches(docs[text_col], broadcast(benchmark_suffixes(first, window)), window))
+    more = free_name(docs, "more_matches")
+    for part in others:
+        docs = docs.checkpoint()
+        docs = docs.withColumn(more, benchmark_matches(docs[text_col], broadcast(benchmark_suffixes(part, window)), window))
+        docs = docs.withColumn(out_col, _join_matches(docs[out_col], docs[more])).drop(more)
+    return docs
+
+
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window: int = WINDOW,
+                        max_words: int = MAX_BENCHMARK_WORDS) -> DataFrame:
     """The documents in which no window of the benchmark occurs, columns as they were."""
-    suffixes = docs.sparkSession.sparkContext.broadcast(benchmark_suffixes(benchmark, window))
-    return docs.where(benchmark_matches(docs[text_col], suffixes, window)["n_hit"] == 0)
+    for i, part in enumerate(benchmark_parts(benchmark, max_words)):
+        docs = docs.checkpoint() if i else docs
+        suffixes = docs.sparkSession.sparkContext.broadcast(benchmark_suffixes(part, window))
+        docs = docs.where(benchmark_matches(docs[text_col], suffixes, window)["n_hit"] == 0)
+    return docs

@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadsense.llm.columns import free_name
 from roadsense.llm.word_arrays import WHITE_SPACE, find_lines, find_words, hash_spans, mix, text_blocks
 from roadsense.session import fresh_dir
 
@@ -228,14 +229,15 @@ class LineIndex:
     def clean(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", out_col: str = "lines") -> DataFrame:
         """The documents with a struct column: text without repeated lines, n_lines, n_dropped."""
         id_, min_chars = docs[id_col].cast("long"), self.min_chars
+        doc, keys = free_name(docs, "line_doc"), free_name(docs, "line_keys")
         possible = docs.where(id_.isNotNull()).select(
             id_.alias("id"), F.explode(self._keys(text_col, self._filters())).alias("key")).select("id", "key.*")
         drops = (possible.join(self.repeated().select(*KEY, "last"), KEY).where("id <> last")
                  .groupBy("id").agg(F.collect_set(F.struct("high", "low")).alias("keys"))
-                 .select(F.col("id").alias("_line_doc"), F.col("keys").alias("_line_keys")))
+                 .select(F.col("id").alias(doc), F.col("keys").alias(keys)))
         cut = F.arrow_udf(lambda t, k: drop_lines(t, k, min_chars), "text string, n_lines long, n_dropped long")
-        return (docs.join(drops.hint("shuffle_hash"), id_ == F.col("_line_doc"), "left")
-                .withColumn(out_col, cut(docs[text_col], "_line_keys")).drop("_line_doc", "_line_keys"))
+        return (docs.join(drops.hint("shuffle_hash"), id_ == F.col(doc), "left")
+                .withColumn(out_col, cut(docs[text_col], keys)).drop(doc, keys))
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS,
@@ -243,5 +245,6 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """The documents, columns as they were, without the lines that they repeat from one another."""
     index = LineIndex(docs.sparkSession, min_chars=min_chars, min_docs=min_docs)
     index.add(docs, id_col, text_col)
-    cleaned = index.clean(docs, id_col, text_col, "_lines")
-    return cleaned.withColumn(text_col, F.col("_lines")["text"]).drop("_lines")
+    lines = free_name(docs, "lines")
+    cleaned = index.clean(docs, id_col, text_col, lines)
+    return cleaned.withColumn(text_col, F.col(lines)["text"]).drop(lines)

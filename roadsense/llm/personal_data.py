@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadsense.llm.columns import free_name
+
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
 
@@ -135,9 +137,10 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", out_col: str = "
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
     """The documents with each span replaced by its kind in angle brackets; of spans that overlap, the first."""
-    found = find_personal_data(docs, text_col, "_spans", min_score)
+    spans = free_name(docs, "spans")
+    found = find_personal_data(docs, text_col, spans, min_score)
     text = F.col(text_col)
-    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(now: Column, s: Column) -> Column:
@@ -146,4 +149,4 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text", min_score: float
             s["end"].alias("at"), F.concat(now["out"], gap, F.lit("<"), s["kind"], F.lit(">")).alias("out")))
 
     masked = F.aggregate(ordered, start, step, lambda now: F.concat(now["out"], F.substr(text, now["at"] + 1)))
-    return found.withColumn(text_col, F.when(F.size("_spans") > 0, masked).otherwise(text)).drop("_spans")
+    return found.withColumn(text_col, F.when(F.size(spans) > 0, masked).otherwise(text)).drop(spans)

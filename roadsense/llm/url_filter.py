@@ -6,20 +6,27 @@ with the longest path; of two equal rules, the block rule.
 
 Odd input: the host of a URL without ``://``, and of a null URL, is empty, as is its path;
 such a URL, like all that no rule fits, gets the default verdict and a null rule.  An empty
-rule list gives every URL the default verdict.  All columns are kept.
+rule list gives every URL the default verdict.  All columns are kept.  A long rule list takes
+several passes over the pages, so that a task holds one part of it at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import batched
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Size bound of what is broadcast.
+from roadsense.llm.columns import free_name
+
+#: Rules that are broadcast at once; more take several passes.
 MAX_RULES = 1_000_000
+#: A rule that fits: of two, the greater wins.
+FOUND_TYPE = "labels int, path_chars int, verdict string, rule string"
 
 
 @dataclass(frozen=True)
@@ -43,11 +50,11 @@ class Node:
 
 
 def build_trie(rules: Iterable[Rule]) -> Node:
-    """Insert the rules; raises ValueError for an unknown verdict or more than MAX_RULES rules."""
+    """Insert the rules; raises ValueError for an unknown verdict."""
     root = Node()
-    for i, rule in enumerate(rules):
-        if rule.verdict not in ("allow", "block") or i >= MAX_RULES:
-            raise ValueError(f"not a rule that fits: {rule}, number {i + 1}")
+    for rule in rules:
+        if rule.verdict not in ("allow", "block"):
+            raise ValueError(f"no rule allows or blocks by {rule.verdict}: {rule}")
         node = root
         for label in reversed(rule.host.lower().split(".")):
             node = node.child(label)
@@ -94,24 +101,37 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
-def judge_urls(pages: DataFrame, rules: Iterable[Rule], url_col: str = "url", default: str = "allow",
-               out_col: str = "url_filter") -> DataFrame:
-    """The pages with a struct column: host, path, rule and verdict."""
-    trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
-
+def best_rule(trie: Broadcast, host: Column, path: Column) -> Column:
+    """Struct column of the most specific rule that fits, null if none does."""
     def judge(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         found = [match_rule(trie.value, h, p) for h, p in zip(hosts.to_pylist(), paths.to_pylist(), strict=True)]
-        return pa.StructArray.from_arrays(
-            [pa.array([r and r.host + r.path for r in found], pa.string()),
-             pa.array([r.verdict if r else default for r in found], pa.string())], names=["rule", "verdict"])
+        return pa.array([r and {"labels": r.host.count("."), "path_chars": len(r.path), "verdict": r.verdict, "rule": r.host + r.path}
+                         for r in found], pa.struct([("labels", pa.int32()), ("path_chars", pa.int32()),
+                                                     ("verdict", pa.string()), ("rule", pa.string())]))
 
+    return F.arrow_udf(judge, FOUND_TYPE)(host, path)
+
+
+def judge_urls(pages: DataFrame, rules: Iterable[Rule], url_col: str = "url", default: str = "allow",
+               out_col: str = "url_filter", max_rules: int = MAX_RULES) -> DataFrame:
+    """The pages with a struct column: host, path, rule and verdict."""
     host, path = url_parts(pages[url_col])
-    judged = F.arrow_udf(judge, "rule string, verdict string")(host, path)
-    return pages.withColumn(out_col, judged).withColumn(out_col, F.struct(
-        host.alias("host"), path.alias("path"), F.col(out_col)["rule"].alias("rule"),
-        F.col(out_col)["verdict"].alias("verdict")))
+    best, other = free_name(pages, "best_rule"), free_name(pages, "other_rule")
+    for i, part in enumerate(list(batched(rules, max_rules)) or [()]):
+        trie = pages.sparkSession.sparkContext.broadcast(build_trie(part))
+        if i == 0:
+            pages = pages.withColumn(best, best_rule(trie, host, path))
+        else:
+            pages = pages.checkpoint()
+            host, path = url_parts(pages[url_col])
+            pages = pages.withColumn(other, best_rule(trie, host, path))
+            pages = pages.withColumn(best, F.greatest(best, other)).drop(other)
+    return pages.withColumn(out_col, F.struct(
+        host.alias("host"), path.alias("path"), F.col(best)["rule"].alias("rule"),
+        F.coalesce(F.col(best)["verdict"], F.lit(default)).alias("verdict"))).drop(best)
 
 
 def keep_allowed(pages: DataFrame, rules: Iterable[Rule], url_col: str = "url", default: str = "allow") -> DataFrame:
     """The pages whose URL is allowed, columns as they were."""
-    return judge_urls(pages, rules, url_col, default, "_filter").where("_filter.verdict = 'allow'").drop("_filter")
+    judged = free_name(pages, "judged")
+    return judge_urls(pages, rules, url_col, default, judged).where(F.col(judged)["verdict"] == "allow").drop(judged)

@@ -11,6 +11,7 @@ import pyarrow as pa
 
 from roadsense.llm import quality_neighbours, quality_rules
 from roadsense.llm.decontaminate import find_contamination, remove_contaminated
+from roadsense.llm.line_dedup import dedup_lines
 from roadsense.llm.personal_data import find_personal_data, mask_personal_data
 from roadsense.llm.url_filter import Rule, judge_urls, keep_allowed
 
@@ -32,6 +33,38 @@ def test_benchmark_passages_are_found_where_they_stand(spark):
     assert remove_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_a_benchmark_in_parts_gives_the_same_matches(spark):
+    items = [(i, prose(50 + i, 25)) for i in range(12)]
+    words = [text.split() for _, text in items]
+    texts = [" ".join(words[0][:15] + words[5][3:20]), " ".join(words[i % 12][i % 5] for i in range(40)),
+             " ".join(words[7] + words[7][:12]), *ODD]
+    # An item that overlaps the first two where they meet.
+    items.append((12, " ".join(words[0][8:15] + words[5][3:9])))
+    benchmark, docs = spark.createDataFrame(items, "item_id long, text string"), documents(spark, texts)
+    whole, parts = ({r.doc_id: (r.contamination.n_words, r.contamination.n_hit, sorted(r.contamination.matches)) for r in find_contamination(
+        docs, benchmark, max_words=size).collect()} for size in (10_000, 100))
+    assert whole == parts and whole[docs.first().doc_id][1] == 32
+    assert remove_contaminated(docs, benchmark, max_words=100).count() == remove_contaminated(docs, benchmark).count() == 1 + len(ODD)
+
+
+def test_rules_in_parts_give_the_same_verdicts(spark):
+    rules = [Rule(v, h, p) for v, h, p in [
+        ("allow", "org", "/"), ("block", "org", "/a"), ("allow", "x.org", "/a"), ("block", "x.org", "/a"), ("allow", "y.x.org", "/a/b")]]
+    urls = ["http://org/a", "http://org/", "https://x.org/ab", "https://y.x.org/a/bc", "http://y.x.org/a", "x.org", None, "http://com/"]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    whole, parts = ([r.url_filter for r in judge_urls(pages, rules, max_rules=n).collect()] for n in (100, 2))
+    assert whole == parts and [r.rule for r in whole[:5]] == ["org/a", "org/", "x.org/a", "y.x.org/a/b", "x.org/a"]
+    assert whole[2].verdict == "block" and [r.verdict for r in judge_urls(pages, iter([]), default="block").select("url_filter.*").collect()] == ["block"] * 8
+
+
+def test_columns_with_helper_names_are_kept(spark):
+    names = ["judged", "best_rule", "spans", "LINE_KEYS", "line_doc", "more_matches"]
+    docs = documents(spark, ["write to someone@example.org", *ODD]).selectExpr("*", "'http://a.org' AS url", *[f"'{n}' AS `{n}`" for n in names])
+    for out in (keep_allowed(docs, [Rule("allow", "org")]), mask_personal_data(docs), dedup_lines(docs),
+                remove_contaminated(docs, spark.createDataFrame([(1, "a b")], "item_id long, text string"))):
+        assert out.columns == docs.columns and all(r[n] == n for r in out.collect() for n in names)
+
+
 def test_longest_url_rule_wins(spark):
     rules = [Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("allow", "example.org", "/es/ok"),
              Rule("block", "com", "/a/"), Rule("allow", "com", "/a/")]
