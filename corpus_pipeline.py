@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadsense.llm import bpe, decontaminate, line_dedup, near_duplicates, quality_rules
+from roadsense.llm.columns import free_name
 from roadsense.session import fresh_dir
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the fixed limits or the learned rules reject."""
     rules = quality_rules.learn_from_labels(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return quality_rules.judge(docs, rules, out_col="_judged").where("_judged.kept").drop("_judged")
+    judged = free_name(docs, "judged")
+    return quality_rules.judge(docs, rules, out_col=judged).where(F.col(judged)["kept"]).drop(judged)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
