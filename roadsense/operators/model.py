@@ -9,7 +9,7 @@ oversamples.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -46,6 +46,11 @@ class ModelParams:
     # their key.  Fill values and categories always come from all training rows.
     max_rows: int = 50_000
 
+    def described(self) -> str:
+        """The settings that differ from the defaults, or that there are none."""
+        changed = [f"{f.name}={getattr(self, f.name)}" for f in fields(self) if getattr(self, f.name) != f.default]
+        return ", ".join(changed) or "defaults"
+
 
 # The original training preset: 500 trees of depth 8 at rate 0.05.
 REFERENCE_PARAMS = ModelParams(max_iter=500, max_depth=8, step_size=0.05, subsampling_rate=0.8, feature_subset="0.8",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,3 +124,17 @@ def test_a_refresh_publishes_ten_tables_that_agree(spark, sf001, tmp_path):
         assert read_published(spark, root, name).exceptAll(job(spark, sf001)).isEmpty()
     again = {r.table_name: r.row_count for r in refresh_jobs.nightly_refresh(spark, sf001, root).collect()}
     assert again == first
+
+
+def test_settings_are_chosen_inside_the_training_rows(spark, odd, tmp_path):
+    quick = [ModelParams(max_iter=3), ModelParams(max_iter=1, max_depth=1)]
+    found = refresh_jobs.tune_closure_model(spark, odd, quick, registry=str(tmp_path)).collect()
+    folds, last = found[:-1], found[-1]
+    assert [(r.settings, r.evaluation) for r in folds] == [(p.described(), f"fold {i}") for p in quick for i in (1, 2, 3)]
+    assert all(r.train_rows + r.test_rows == last.train_rows for r in folds)
+    sizes = [r.test_rows for r in folds[:3]]
+    assert sum(sizes) == last.train_rows and max(sizes) - min(sizes) <= 2  # at most one row of each class
+    means = {p.described(): np.mean([r.roc_auc for r in folds if r.settings == p.described()]) for p in quick}
+    assert last.evaluation == "holdout" and last.settings == max(means, key=means.get)
+    meta = refresh_jobs.tuned_model(spark, str(tmp_path))[1]
+    assert ModelParams(**meta["settings"]).described() == last.settings and meta["test_roc_auc"] == last.roc_auc
