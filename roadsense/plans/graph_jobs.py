@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from roadsense.operators import graph, routing
+from roadsense.operators import graph, routing, stations
 from roadsense.operators.cleaning import dedup_rows, prepare_incidents
+from roadsense.operators.precedents import nearest_precedents
 from roadsense.session import fresh_dir
 from roadsense.sources.graph_store import load_graph, save_graph
-from roadsense.sources.tables import read_incident_log, read_route_requests
+from roadsense.sources.tables import read_event_requests, read_incident_log, read_route_requests
 
 BUSIEST_JUNCTION = "Clocktower Circle"
 
@@ -43,6 +44,16 @@ def fill_missing_junctions(spark, data_dir, out_dir: str | None = None):
         "incident_id", "reported_at", F.col("junction").alias("nearest_junction"), F.col("junction_km").alias("distance_km"))
 
 
+def place_response_stations(spark, data_dir, k: int = 10):
+    """Junctions at which crews should wait, and which of them serves each junction."""
+    return stations.place_stations(dedup_rows(read_incident_log(spark, data_dir), ["junction", "latitude", "longitude"]), k)
+
+
+def find_event_precedents(spark, data_dir, k: int = 5):
+    """What happened at the nearest earlier incidents of each planned event's cause."""
+    return nearest_precedents(read_event_requests(spark, data_dir), read_incident_log(spark, data_dir), k)
+
+
 def build_junction_graph(spark, data_dir, out_dir: str | None = None, k: int = 10):
     """Build the graph, write vertex and edge tables, and return the edges as stored."""
     vertices, edges = _graph(spark, data_dir, k)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from roadsense.operators import cleaning, explore, history, quality, risk
+from roadsense.operators import cleaning, drift, explore, history, quality, risk
 from roadsense.sources.csv_exchange import read_csv, read_delivery, write_csv
 from roadsense.sources.tables import INCIDENT_LOG_SCHEMA, read_incident_log
 from roadsense.session import fresh_dir
@@ -199,3 +199,9 @@ def junction_hotspot_trend(spark, data_dir):
 def closure_history_features(spark, data_dir):
     """Recent incidents and closures at each incident's junction and zone, as known when it was reported."""
     return history.closure_history(_deduped(spark, data_dir, "junction", "zone", LABEL))
+
+
+def feature_drift_report(spark, data_dir):
+    """How far each month's incidents differ from all earlier ones, feature by feature."""
+    columns = ["event_type", "zone", "junction", "priority", "latitude", "longitude"]
+    return drift.feature_drift(_timed(spark, data_dir, *columns))
