@@ -6,11 +6,10 @@ sqrt(2) apart in that column's one-hot block, so the squared distance is
 ``2 x (differing categoricals) + sum of squared numeric differences``; it is
 computed from category codes without building the wide vectors.
 
-Neighbour search is exact.  Minority rows are cut into tiles; every (query
-tile, reference tile) pair is a cogroup whose pandas function keeps only the
-k nearest per query row, so no pair table is ever materialised and memory per
-task is bounded by two tiles.  Work grows with the square of the minority
-size, as in any exact SMOTE.
+Neighbour search is exact.  Rows are sorted and cut into tiles, whose outlines (the least and greatest
+value of every column) are broadcast.  A row first searches its own tile.  The distances found there rule
+out all tiles that lie farther away as a whole, and it searches the rest.  A task compares two tiles at
+a time, so its memory is bounded.
 
 Each minority row is a base for an equal share of the synthetic rows (the
 remainder goes to the first rows in seeded-hash order).  A synthetic row is
@@ -23,7 +22,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -32,37 +31,29 @@ from roadsense.operators.features import rank_by_hash
 TILE_ROWS = 4096
 
 
-def _knn_tile(k: int, cat_cols: list[str], num_cols: list[str]):
-    def run(key, q: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"), "nid": pd.Series([], dtype="int64"),
-                              "d2": pd.Series([], dtype="float64")})
-        if len(q) == 0 or len(r) == 0:
-            return empty
-        d2 = np.zeros((len(q), len(r)))
-        for c in cat_cols:
-            d2 += 2.0 * (q[c].to_numpy()[:, None] != r[c].to_numpy()[None, :])
-        for c in num_cols:
-            diff = q[c].to_numpy(dtype="float64")[:, None] - r[c].to_numpy(dtype="float64")[None, :]
-            d2 += diff * diff
-        qid = q["_rank"].to_numpy()
-        rid = r["_rank"].to_numpy()
-        d2[qid[:, None] == rid[None, :]] = np.inf
-        out_q, out_n, out_d = [], [], []
-        order_r = np.argsort(rid, kind="stable")
-        d2 = d2[:, order_r]
-        rid = rid[order_r]
-        take = min(k, len(r))
-        # Stable sort on distance keeps the smaller reference id first on ties.
-        idx = np.argsort(d2, axis=1, kind="stable")[:, :take]
-        for i in range(len(q)):
-            for j in idx[i]:
-                if np.isfinite(d2[i, j]):
-                    out_q.append(qid[i]); out_n.append(rid[j]); out_d.append(d2[i, j])
-        if not out_q:
-            return empty
-        return pd.DataFrame({"qid": np.asarray(out_q, dtype="int64"), "nid": np.asarray(out_n, dtype="int64"),
-                             "d2": np.asarray(out_d, dtype="float64")})
-    return run
+def nearest_in_tile(asking: pa.Table, tile: pa.Table, k: int, cat_cols: list[str], num_cols: list[str]) -> pa.Table:
+    """The ``k`` nearest other rows of a tile for each asking row, equal distances by rank."""
+    tile = tile.sort_by("_rank")
+    own, other = asking["_rank"].to_numpy(), tile["_rank"].to_numpy()
+    d2 = np.zeros((len(own), len(other)))
+    for c in cat_cols:
+        d2 += 2.0 * (asking[c].to_numpy()[:, None] != tile[c].to_numpy())
+    for c in num_cols:
+        d2 += (asking[c].to_numpy().astype(float)[:, None] - tile[c].to_numpy().astype(float)) ** 2
+    d2[own[:, None] == other] = np.inf
+    near = np.argsort(d2, axis=1, kind="stable")[:, :k]
+    row, place = np.nonzero(np.isfinite(np.take_along_axis(d2, near, 1)))
+    near = near[row, place]
+    return pa.table({"qid": own[row], "nid": other[near], "d2": d2[row, near]})
+
+
+def tiles_within(rows: np.ndarray, worst: np.ndarray, low: np.ndarray, high: np.ndarray, n_cats: int) -> np.ndarray:
+    """Whether each tile (column) may hold a row no farther than ``worst`` from each row."""
+    least = np.zeros((len(rows), len(low)))
+    for i in range(rows.shape[1]):
+        gap = np.maximum(0, np.maximum(low[:, i] - rows[:, i, None], rows[:, i, None] - high[:, i]))
+        least += 2.0 * (gap > 0) if i < n_cats else gap * gap
+    return least * (1 - 1e-9) <= worst[:, None]
 
 
 def minority_neighbours(minority: DataFrame, cat_cols, num_cols, k: int = 5,
@@ -70,19 +61,39 @@ def minority_neighbours(minority: DataFrame, cat_cols, num_cols, k: int = 5,
     """Exact k nearest minority neighbours (qid, nid, d2, pos) of every ranked row.
 
     ``minority`` needs ``_rank`` (1..P), the category code columns and the
-    numeric columns.
+    numeric columns.  ``tile_rows`` is a power of two.
     """
-    p = minority.count()
-    tiles = max(1, math.ceil(p / tile_rows))
-    cols = ["_rank", *cat_cols, *num_cols]
-    tile = ((F.col("_rank") - 1) / tile_rows).cast("int")
-    others = F.sequence(F.lit(0), F.lit(tiles - 1))
-    q = minority.select(*cols, tile.alias("qt"), F.explode(others).alias("rt"))
-    r = minority.select(*cols, tile.alias("rt"), F.explode(others).alias("qt"))
-    found = (q.groupBy("qt", "rt").cogroup(r.groupBy("qt", "rt"))
-             .applyInPandas(_knn_tile(k, list(cat_cols), list(num_cols)), "qid long, nid long, d2 double"))
+    cats, nums = list(cat_cols), list(num_cols)
+    cols = [*cats, *nums]
+    order = [*nums, *cats]
+    # These ids number the rows of a partition, whose own number is in the upper bits.
+    rows = (minority.select("_rank", *cols).repartitionByRange(*order).sortWithinPartitions(*order)
+            .withColumn("tile", F.monotonically_increasing_id()).checkpoint()
+            .withColumn("tile", F.shiftright("tile", tile_rows.bit_length() - 1)))
+    outlines = rows.groupBy("tile").agg(*[f(c).cast("double").alias(f"{f.__name__} {c}") for f in (F.min, F.max) for c in cols]).toArrow()
+    low, high = (np.stack([outlines[f"{side} {c}"].to_numpy() for c in cols], 1) for side in ("min", "max"))
+    shared = minority.sparkSession.sparkContext.broadcast((outlines["tile"].to_numpy(), low, high))
+
+    def other_tiles(worst: pa.Array, *columns: pa.Array) -> pa.Array:
+        tiles, low, high = shared.value
+        values = np.stack([c.to_numpy() for c in columns], 1)
+        row, tile = np.nonzero(tiles_within(values, worst.to_numpy(), low, high, len(cats)))
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(values) + 1)), pa.int32()), pa.array(tiles[tile]))
+
+    def search(visits: DataFrame) -> DataFrame:
+        asking = visits.select("_rank", *cols, F.col("tile").alias("of"), F.col("visited").alias("to"))
+        pairs = visits.select(F.col("tile").alias("asked_by"), F.col("visited").alias("tile")).distinct()
+        tiles = rows.join(pairs, "tile").select("_rank", *cols, "asked_by", "tile").toDF("_rank", *cols, "asked_by", "asked")
+        return asking.groupBy("of", "to").cogroup(tiles.groupBy("asked_by", "asked")).applyInArrow(
+            lambda q, r: nearest_in_tile(q, r, k, cats, nums), "qid long, nid long, d2 double")
+
+    near = search(rows.withColumn("visited", F.col("tile"))).checkpoint()
+    worst = near.groupBy(F.col("qid").alias("_rank")).agg(F.when(F.count("*") == k, F.max("d2")).alias("worst"))
+    reached = F.arrow_udf(other_tiles, "array<long>")("worst", *[F.col(c).cast("double") for c in cols])
+    others = (rows.join(worst, "_rank", "left").withColumn("worst", F.coalesce("worst", F.lit(math.inf)))
+              .withColumn("visited", F.explode(reached)).where("visited <> tile").checkpoint())
     w = Window.partitionBy("qid").orderBy("d2", "nid")
-    return found.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
+    return near.unionByName(search(others)).withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
 
 
 def _unit(h):
