@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadsense.functions.geo import ellipsoid_km_py
+from roadsense.functions.geo import WGS84_A_KM, WGS84_E2, ellipsoid_km_py
 from roadsense.operators.graph import LABEL, usable_fix
 from roadsense.operators.nearest import BOUNDS_AT_ONCE, least_km
 
@@ -88,7 +88,8 @@ class Outlines:
                nearest: bool) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of event and cell, where the cell may hold something better than the incident at ``km``.
 
-        With ``nearest``, only the nearest such cell of each event.
+        With ``nearest``, only the nearest such cell of each event, and the smallest of those around it: one bad
+        fix stretches a cell over the whole city, though it holds few of the reports there.
         """
         own = slice(np.searchsorted(self.last_cause, cause), np.searchsorted(self.first_cause, cause, "right"))
         low, high = self.low[own], self.high[own]
@@ -106,7 +107,8 @@ class Outlines:
             maybe = (least * (1 - ROUNDING) <= limit) & (self.known[own] < at[some, None]) & ~late
             if nearest:
                 event = np.flatnonzero(maybe.any(1))
-                cell = np.where(maybe, least, np.inf)[event].argmin(1)
+                least = np.where(maybe, least, np.inf)[event]
+                cell = np.where(least == least.min(1, keepdims=True), (high - low).sum(1), np.inf).argmin(1)
             else:
                 event, cell = np.nonzero(maybe)
             events.append(event + i)
@@ -114,6 +116,19 @@ class Outlines:
         return np.concatenate(events), np.concatenate(cells)
 
 
+def least_km_to_points(lat: np.ndarray, lon: np.ndarray, to_lat: np.ndarray, to_lon: np.ndarray) -> np.ndarray:
+    """No point is nearer to a place than this; one row per place.  Much quicker than the distance itself."""
+    if not len(to_lat):
+        return np.zeros((len(lat), 0))
+    outer = np.maximum(abs(lat + to_lat.min()), abs(lat + to_lat.max())) / 2
+    north = (lat - to_lat) * np.radians(WGS84_A_KM * (1 - WGS84_E2))
+    east = (lon - to_lon) * np.radians(WGS84_A_KM * np.maximum(np.cos(np.radians(outer)), 0))
+    north *= north
+    east *= east
+    north += east
+    return np.sqrt(north, out=north) * (1 - 1e-9)
+
+
 def search_cell(events: pa.Table, reports: pa.Table, k: int) -> pa.Table:
     """The ``k`` best precedents of each event within one cell."""
     reports = reports.sort_by("incident_id")
@@ -126,15 +141,20 @@ def search_cell(events: pa.Table, reports: pa.Table, k: int) -> pa.Table:
     step = max(1, PAIRS_AT_ONCE // max(len(incident), 1))
     for i in range(0, events.num_rows, step):
         some = slice(i, i + step)
-        km = ellipsoid_km_py(lat[some], lon[some], places, east)
-        km[(asked[some, None] != code) | (known >= at[some]) | (until < at[some])] = np.inf
-        last = np.partition(km, k - 1, axis=1)[:, k - 1:k] if len(incident) > k else np.inf
-        event, report = np.nonzero((km <= last) & np.isfinite(km))
-        order = np.lexsort((report, km[event, report], event))
-        event, report = event[order], report[order]
+        least = least_km_to_points(lat[some], lon[some], places, east)
+        least[(asked[some, None] != code) | (known >= at[some]) | (until < at[some])] = np.inf
+        last = np.full((len(least), 1), np.finfo(float).max)
+        if len(incident) > k:  # the true distances of the likeliest k leave few others to measure
+            likely = np.argpartition(least, k - 1, axis=1)[:, :k]
+            km = ellipsoid_km_py(lat[some], lon[some], places[likely], east[likely])
+            full = np.isfinite(np.take_along_axis(least, likely, 1)).all(1)
+            last[full, 0] = km[full].max(1) * (1 + ROUNDING)
+        event, report = np.nonzero(least <= last)
+        km = ellipsoid_km_py(lat[some][event, 0], lon[some][event, 0], places[report], east[report])
+        order = np.lexsort((report, km, event))
+        event, report, km = event[order], report[order], km[order]
         best = np.arange(len(event)) - np.searchsorted(event, event) < k
-        event, report = event[best], report[best]
-        found.append(np.stack([event + i, report, km[event, report]]))
+        found.append(np.stack([event[best] + i, report[best], km[best]]))
     event, report, km = np.concatenate(found, axis=1)
     report = pa.array(report.astype(np.int64))
     return pa.table({"request_id": events["request_id"].take(pa.array(event.astype(np.int64))), "distance_km": km,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from roadsense.functions.geo import ellipsoid_km_py
@@ -54,3 +55,31 @@ def test_busy_places_revisions_and_times(spark, monkeypatch):
         "*", "timestamp_seconds(t) requested_at")
     check(asked, log, 4)
     assert precedents.nearest_precedents(asked, log.limit(0)).count() == precedents.nearest_precedents(asked.limit(0), log).count() == 0
+
+
+def test_few_distances_are_measured_in_full(monkeypatch):
+    """Made-up reports around one town: most are ruled out by a bound that is quick to take."""
+    measured = []
+
+    def count(*places):
+        km = ellipsoid_km_py(*places)
+        measured.append(km.size)
+        return km
+
+    monkeypatch.setattr(precedents, "ellipsoid_km_py", count)
+    rng, n = np.random.default_rng(2), 4096
+    place = {"latitude": rng.normal(21, 0.1, n), "longitude": rng.normal(79, 0.1, n), "event_cause": ["flood"] * n}
+    reports = pa.table({"incident_id": np.arange(n), **place, "known": np.zeros(n, int), "until": np.full(n, 9), "requires_road_closure": [True] * n})
+    events = pa.table({"request_id": np.arange(n), **place, "at": np.full(n, 5)}).slice(0, 200)
+    found = precedents.search_cell(events, reports, 5)
+    km = ellipsoid_km_py(place["latitude"][:200, None], place["longitude"][:200, None], place["latitude"], place["longitude"])
+    assert found["incident_id"].to_numpy().reshape(200, 5).tolist() == np.argsort(km, axis=1)[:, :5].tolist()
+    assert sum(measured) < 200 * n / 50
+
+
+def test_a_search_begins_in_the_smallest_cell_around_the_event():
+    """Made-up cells: a report at latitude 0 stretches the first one."""
+    low, high = np.array([[0.0, 79.0], [21.0, 79.0]]), np.array([[21.5, 79.5], [21.2, 79.2]])
+    cells = precedents.Outlines(np.array([7, 8]), *[np.array(["flood"] * 2, object)] * 2, low, high, *[np.zeros(2, int)] * 2)
+    event, cell = cells.within("flood", np.array([[21.1, 79.1], [21.4, 79.4]]), *[np.full(2, x) for x in (5, np.inf, 9)], True)
+    assert (event.tolist(), cell.tolist()) == ([0, 1], [8, 7])
