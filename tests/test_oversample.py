@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from roadsense.operators.oversample import minority_neighbours, tiles_within
+from roadsense.operators.oversample import minority_neighbours, nearest_in_tile, tiles_within
 
 
 @pytest.mark.parametrize("tile_rows", [128, 4096])
@@ -28,3 +31,14 @@ def test_neighbours_equal_all_pairs(spark, tile_rows):
 def test_far_tiles_are_left_out():
     low, high = np.array([[0.0, 0.0], [3.0, 0.0], [0.0, 9.0]]), np.array([[1.0, 2.0], [5.0, 2.0], [1.0, 9.5]])
     assert tiles_within(np.array([[1.0, 3.0]]), np.array([2.5]), low, high, 1).tolist() == [[True, False, False]]
+
+
+def test_a_full_tile_is_compared_in_small_blocks():
+    """Made-up rows; a block of all pairs would take 128 MB."""
+    rng = np.random.default_rng(3)
+    tile = pa.table({"_rank": np.arange(4096), "a": rng.integers(0, 9, 4096).astype(float), "x": rng.normal(size=4096)})
+    tracemalloc.start()
+    found = nearest_in_tile(tile, tile, 5, ["a"], ["x"])
+    assert tracemalloc.get_traced_memory()[1] < 30e6
+    tracemalloc.stop()
+    assert found.num_rows == 5 * 4096
