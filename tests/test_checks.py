@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadsense.functions.calendar import SERVE_PEAK_HOURS
 from roadsense.operators import evaluation, features
 from roadsense.operators.features import FEATURES
-from roadsense.operators.model import ModelParams, by_value, fit_closure_model
+from roadsense.operators.model import ModelParams, by_value, fit_closure_model, importance_table
 from roadsense.plans import model_jobs, reports
 from roadsense.sources.tables import read_event_requests, read_incident_log
 
@@ -66,3 +66,15 @@ def test_a_row_limit_leaves_categories_and_fill_values_whole(spark):
 def test_an_event_without_a_feature_is_refused(spark, odd):
     with pytest.raises(ValueError, match="priority"):
         model_jobs.recommend_event(spark, odd, {c: None for c in FEATURES if c != "priority"})
+
+
+def test_trees_get_only_categories_that_they_can_split_on(spark):
+    """Made-up incidents, each at a junction of its own."""
+    rows = spark.range(400).selectExpr(
+        "id incident_id", "timestamp_seconds(id) reported_at", "'planned' event_type", "if(id % 3 = 0, 'flood', 'fire') event_cause",
+        "'North' zone", "concat('j', id) junction", "'High' priority", "cast(id % 24 as int) hour", "'Monday' day_name", "'May' month",
+        "21 + id / 1000 latitude", "79.0D longitude", "0 is_weekend", "0 is_peak_hour", "id % 3 = 0 requires_road_closure")
+    trained = fit_closure_model(rows, ModelParams(max_iter=3, feature_subset="all", oversample=False))
+    assert trained.pipeline.stages[-1].numFeatures == len(trained.encoded_names) < 20
+    importance = {r.feature: r.importance for r in importance_table(trained).collect()}
+    assert len(importance) == len(trained.feature_names) == 400 + 7 + 5 and sum(importance.values()) == pytest.approx(1)
