@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import statistics
+
 import pytest
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.sql import functions as F
 
 from roadsense.functions.calendar import SERVE_PEAK_HOURS
 from roadsense.operators import evaluation, features
-from roadsense.operators.features import FEATURES
+from roadsense.operators.features import FEATURES, exact_medians
 from roadsense.operators.model import ModelParams, by_value, fit_closure_model, importance_table
 from roadsense.plans import model_jobs, reports
 from roadsense.sources.tables import read_event_requests, read_incident_log
@@ -78,3 +80,15 @@ def test_trees_get_only_categories_that_they_can_split_on(spark):
     assert trained.pipeline.stages[-1].numFeatures == len(trained.encoded_names) < 20
     importance = {r.feature: r.importance for r in importance_table(trained).collect()}
     assert len(importance) == len(trained.feature_names) == 400 + 7 + 5 and sum(importance.values()) == pytest.approx(1)
+
+
+def test_medians_are_exact_however_rough_the_sketch(spark):
+    """Made-up numbers with nulls, NaN and many equal values."""
+    rows = [(float(i * i % 7919), float(i % 3), None, float("nan") if i % 2 else -5.0) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    for accuracy in (20, 20_000):
+        assert exact_medians(df, df.columns, accuracy) == {"a": statistics.median(r[0] for r in rows), "b": 1.0, "c": None, "d": -5.0}
+
+
+def test_training_rows_are_stored_once(spark, odd):
+    assert all("/training_rows/" in path for path in model_jobs._train_rows(spark, odd).inputFiles())
