@@ -30,3 +30,16 @@ def test_the_hold_out_is_found_without_a_shuffle_of_the_rows(spark):
     assert "Exchange" not in plan(rows)
     assert {tuple(r) for r in rows.groupBy("split", features.LABEL).count().collect()} == {
         ("test", True, 29), ("test", False, 172), ("train", True, 115), ("train", False, 687)}
+
+
+def test_scores_are_computed_once_for_a_curve(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        seen.add(1)
+        return i % 10 / 10
+
+    scored = spark.range(200).select(score("id").alias("score"), (F.col("id") % 3 == 0).cast("int").alias("actual"))
+    assert evaluation.roc_curve(scored, "score", "actual").count() == 10
+    assert seen.value == 200
