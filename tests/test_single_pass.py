@@ -43,3 +43,9 @@ def test_scores_are_computed_once_for_a_curve(spark):
     scored = spark.range(200).select(score("id").alias("score"), (F.col("id") % 3 == 0).cast("int").alias("actual"))
     assert evaluation.roc_curve(scored, "score", "actual").count() == 10
     assert seen.value == 200
+
+
+def test_metrics_read_only_what_the_model_needs(spark, odd, monkeypatch):
+    monkeypatch.setattr(model_jobs, "closure_model", lambda *_: (None, None))
+    monkeypatch.setattr(model_jobs, "judge_predictions", lambda _, rows: rows)
+    assert "description" not in plan(model_jobs.feedback_rows(spark, odd, keep_all=False))
