@@ -29,8 +29,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadsense.llm.components import connected
 from roadsense.llm.word_arrays import WHITE_SPACE, find_words, hash_spans, hash_windows, mix, text_blocks
+from roadsense.operators.components import connected
 from roadsense.operators.iterate import RoundStore
 
 SHINGLE = 5

@@ -11,7 +11,7 @@ from roadsense.operators.iterate import RoundStore
 def connected(links: DataFrame, store: RoundStore) -> DataFrame:
     """Smallest reachable id of every linked id: columns id and root.
 
-    ``links`` has the integer columns a and b.  Alternating star contraction: each
+    ``links`` has the columns a and b, numbers or names.  Alternating star contraction: each
     vertex first hands its larger neighbours, then its smaller ones, to the smallest
     vertex it sees, so long chains shrink in few rounds.  Every round is written and
     read back, which cuts the lineage.

@@ -49,3 +49,16 @@ def test_metrics_read_only_what_the_model_needs(spark, odd, monkeypatch):
     monkeypatch.setattr(model_jobs, "closure_model", lambda *_: (None, None))
     monkeypatch.setattr(model_jobs, "judge_predictions", lambda _, rows: rows)
     assert "description" not in plan(model_jobs.feedback_rows(spark, odd, keep_all=False))
+
+
+def test_a_long_road_is_one_component_after_few_rounds(spark, monkeypatch):
+    rounds, save = [], RoundStore.save
+    monkeypatch.setattr(RoundStore, "save", lambda self, *a: rounds.append(1) or save(self, *a))
+    names = [f"J{i:03d}" for i in range(400)]
+    random.Random(1).shuffle(names)
+    vertices = spark.createDataFrame([(n,) for n in [*names, "alone"]], "junction string")
+    edges = spark.createDataFrame([(*sorted(p), 1.0, 0.0, 1.0) for p in zip(names, names[1:])],
+                                  "src string, dst string, distance double, risk double, weight double")
+    found = {r.junction: (r.component, r.component_size) for r in graph.connected_components(vertices, edges).collect()}
+    assert found == {n: ("J000", 400) for n in names} | {"alone": ("alone", 1)}
+    assert len(rounds) <= 12
