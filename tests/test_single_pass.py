@@ -62,3 +62,10 @@ def test_a_long_road_is_one_component_after_few_rounds(spark, monkeypatch):
     found = {r.junction: (r.component, r.component_size) for r in graph.connected_components(vertices, edges).collect()}
     assert found == {n: ("J000", 400) for n in names} | {"alone": ("alone", 1)}
     assert len(rounds) <= 12
+
+
+def test_neighbours_are_not_sent_to_every_task(spark):
+    picks = spark.createDataFrame([("a", "b", 1, 2.0)], "junction string, neighbor string, rank int, distance_km double")
+    weighed = graph.pick_weights(picks, spark.createDataFrame([("b", 0.5)], "junction string, risk double"))
+    assert "Broadcast" not in plan(weighed)
+    assert weighed.first().weight == 0.7 * 2.0 + 0.3 * 0.5
