@@ -5,8 +5,9 @@ shares on both sides.  That equals the summed excess of the month's shares, so o
 occur in a month are looked at.  Coordinates are compared by the greatest difference of the two
 cumulative shares (the Kolmogorov-Smirnov statistic), which lies at, or just below, a value of the month.
 
-Equal values of a month are counted before anything is shuffled.  Distinct coordinates are range-partitioned;
-each range knows how many rows of each month lie below it, so no task sorts them all.
+Equal values of a month are counted before anything is shuffled.  Distinct coordinates are range-partitioned, and
+each partition is cut into ranges of at most RANGE_VALUES values.  A range knows how many rows of each month lie
+below it, so no task holds more than one range in Python.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 CATEGORIES = ["event_type", "event_cause", "zone", "junction", "priority", "hour", "day_name", "requires_road_closure"]
 COORDINATES = ["latitude", "longitude"]
+#: Distinct values that are compared at once.
+RANGE_VALUES = 20_000
 RANKED = "feature string, month date, n long, own long, earlier_to long, earlier_below long"
 
 
@@ -60,16 +63,18 @@ def rank_in_range(part: pa.Table) -> pa.Table:
     return ranked.filter(pa.array(~carried))
 
 
-def coordinate_drift(rows: DataFrame) -> DataFrame:
+def coordinate_drift(rows: DataFrame, range_values: int = RANGE_VALUES) -> DataFrame:
     """feature, month and drift of the coordinates, null and NaN left out."""
     values = rows.select("month", *[F.col(c).cast("double").alias(c) for c in COORDINATES]).unpivot(
         "month", COORDINATES, "feature", "value").where("value is not null and not isnan(value)")
-    counts = (values.groupBy("feature", "value", "month").agg(F.count("*").alias("n"))
-              .repartitionByRange("feature", "value").withColumn("part", F.spark_partition_id()).checkpoint())
+    dealt = values.groupBy("feature", "value", "month").agg(F.count("*").alias("n")).repartitionByRange("feature", "value")
+    place = F.dense_rank().over(Window.partitionBy("feature", "part").orderBy("value")) - 1
+    # Ranges are numbered in the order of their values: the partition in the upper bits, its range in the lower ones.
+    counts = dealt.withColumn("part", F.spark_partition_id().cast("long")).withColumn(
+        "part", F.shiftleft("part", 32) + F.floor(place / range_values)).checkpoint()
     sizes = counts.groupBy("feature", "part", "month").agg(F.sum("n").alias("n"))
     # Every month gets a row in every range of its feature, so that counts can be carried over ranges without it.
-    ranges = sizes.groupBy("feature").agg(F.sequence(F.min("part"), F.max("part")).alias("parts"))
-    grid = sizes.select("feature", "month").distinct().join(ranges, "feature").select("feature", "month", F.explode("parts").alias("part"))
+    grid = sizes.select("feature", "month").distinct().join(sizes.select("feature", "part").distinct(), "feature")
     below = Window.partitionBy("feature", "month").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     carried = grid.join(sizes, ["feature", "month", "part"], "left").select(
         "feature", F.lit(None).cast("double").alias("value"), "month", F.coalesce(F.sum("n").over(below), F.lit(0)).alias("n"), "part")

@@ -69,3 +69,10 @@ def test_neighbours_are_not_sent_to_every_task(spark):
     weighed = graph.pick_weights(picks, spark.createDataFrame([("b", 0.5)], "junction string, risk double"))
     assert "Broadcast" not in plan(weighed)
     assert weighed.first().weight == 0.7 * 2.0 + 0.3 * 0.5
+
+
+def test_coordinates_are_compared_in_small_ranges(spark):
+    rows = spark.range(300).select(F.make_date(F.lit(2025), (F.col("id") % 4 + 1).cast("int"), F.lit(1)).alias("month"),
+                                   (F.col("id") * 7 % 90).alias("latitude"), (F.col("id") * 11 % 70).alias("longitude"))
+    small, whole = ({(r.feature, r.month): r.drift for r in drift.coordinate_drift(rows, n).collect()} for n in (3, 1_000))
+    assert len(whole) == 6 and small == whole
