@@ -36,12 +36,14 @@ _COMMON = {
 # Empty text is written quoted so it stays distinct from null (written as a NUL character).
 _WRITE = {"emptyValue": '""'}
 _READ = {"emptyValue": ""}
+#: Records of a written file.  A task reads a file whole, as quoted text may hold line breaks.
+FILE_RECORDS = 200_000
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as CSV text files with a header row."""
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", file_records: int = FILE_RECORDS) -> None:
+    """Write ``df`` as CSV text files with a header row and at most ``file_records`` records each."""
     (df.write.mode(mode).options(**_COMMON).options(**_WRITE).option("quoteAll", "false")
-       .option("lineSep", "\n").csv(path))
+       .option("lineSep", "\n").option("maxRecordsPerFile", file_records).csv(path))
 
 
 @dataclass

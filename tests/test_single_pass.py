@@ -76,3 +76,11 @@ def test_coordinates_are_compared_in_small_ranges(spark):
                                    (F.col("id") * 7 % 90).alias("latitude"), (F.col("id") * 11 % 70).alias("longitude"))
     small, whole = ({(r.feature, r.month): r.drift for r in drift.coordinate_drift(rows, n).collect()} for n in (3, 1_000))
     assert len(whole) == 6 and small == whole
+
+
+def test_csv_files_stay_small_enough_for_a_task(spark, tmp_path):
+    log = made_up_log(spark, 100).coalesce(1)
+    write_csv(log, f"{tmp_path}/csv", file_records=30)
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 4
+    back = read_csv(spark, f"{tmp_path}/csv", INCIDENT_LOG_SCHEMA, f"{tmp_path}/parsed").rows
+    assert back.count() == 100 and back.exceptAll(log).isEmpty()
