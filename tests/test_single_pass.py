@@ -84,3 +84,10 @@ def test_csv_files_stay_small_enough_for_a_task(spark, tmp_path):
     assert len(list((tmp_path / "csv").glob("*.csv"))) == 4
     back = read_csv(spark, f"{tmp_path}/csv", INCIDENT_LOG_SCHEMA, f"{tmp_path}/parsed").rows
     assert back.count() == 100 and back.exceptAll(log).isEmpty()
+
+
+def test_whole_rows_are_dealt_out_before_copies_are_dropped(spark):
+    log = made_up_log(spark, 50)
+    steps = plan(dedup_rows(log.union(log)))
+    assert steps.rindex("HashAggregate") < steps.index("Exchange")
+    assert dedup_rows(log.union(log)).count() == 50
