@@ -8,12 +8,14 @@ batch twice, or batches in any order, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from roadsense.sources.parted import PartedTable
+from roadsense.sources.parted import PART, PartedTable
 from roadsense.sources.tables import INCIDENT_COLUMNS, INCIDENT_LOG_SCHEMA
 
 VERSIONS_COLUMN = "seen_versions"
+#: Tasks that may share one bucket of the table in a merge, and so its files.
+BUCKET_SLICES = 4
 
 
 def to_version_rows(batch: DataFrame) -> DataFrame:
@@ -21,8 +23,11 @@ def to_version_rows(batch: DataFrame) -> DataFrame:
     return batch.select(*INCIDENT_COLUMNS, F.array(F.col("reported_at")).alias(VERSIONS_COLUMN))
 
 
-def merge_versions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Fold ``batch`` (log rows) into ``current`` (table rows); one shuffle by incident_id.
+def merge_versions(current: DataFrame | None, batch: DataFrame, bucket: Column | None = None) -> DataFrame:
+    """Fold ``batch`` (log rows) into ``current`` (table rows); whole rows are shuffled once.
+
+    With ``bucket``, an expression over incident_id, the rows are dealt out by it and keep it as the column PART.
+    They can then be written in buckets without a second shuffle.
 
     Rows equal in incident_id and reported_at are copies, so the latest row is
     unique; ``max_by`` on the whole row keeps it and the version sets union.
@@ -30,10 +35,15 @@ def merge_versions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     incoming = to_version_rows(batch)
     rows = incoming if current is None else current.select(*INCIDENT_COLUMNS, VERSIONS_COLUMN).unionByName(incoming)
     others = [c for c in INCIDENT_COLUMNS if c != "incident_id"]
-    merged = rows.groupBy("incident_id").agg(
+    dealt = []
+    if bucket is not None:
+        dealt = [PART, "slice_of_part"]
+        own_slice = F.pmod(F.hash("incident_id"), F.lit(BUCKET_SLICES))
+        rows = rows.withColumns(dict(zip(dealt, (bucket, own_slice), strict=True))).repartition(*dealt)
+    merged = rows.groupBy(*dealt, "incident_id").agg(
         F.max_by(F.struct(*others), F.col("reported_at")).alias("_row"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(VERSIONS_COLUMN)))).alias(VERSIONS_COLUMN))
-    return merged.select("incident_id", *[F.col(f"_row.{c}").alias(c) for c in others], VERSIONS_COLUMN)
+    return merged.select("incident_id", *[F.col(f"_row.{c}").alias(c) for c in others], VERSIONS_COLUMN, *dealt[:1])
 
 
 def current_view(table: DataFrame) -> DataFrame:
@@ -53,7 +63,7 @@ class CurrentIncidentTable:
 
     def apply(self, batch: DataFrame) -> list[str]:
         """Merge one batch of log rows; returns the buckets that were rewritten."""
-        return self.table.merge(batch, merge_versions)
+        return self.table.merge(batch, lambda current, rows: merge_versions(current, rows, self.table.part))
 
     def read(self) -> DataFrame:
         rows = self.table.read()

@@ -51,14 +51,17 @@ class PartedTable:
     def merge(self, rows: DataFrame, fold: Callable[[DataFrame | None, DataFrame], DataFrame]) -> list[str]:
         """Replace the parts that ``rows`` fall in by ``fold(their current rows, rows)``; returns these parts.
 
-        ``fold`` may change and add rows of these parts, but drop none of their keys.
+        ``fold`` may change and add rows of these parts, but drop none of their keys.  If it deals them out by part
+        itself, it leaves the column PART in them, and they are written as they lie.
         """
         last, folders = self._last(), self.parts()
         rows = rows.persist(StorageLevel.DISK_ONLY)
         touched = sorted(str(r[0]) for r in rows.select(self.part).distinct().collect())
         if touched:
             name = f"{int(last.split('-')[0]) + 1 if last else 0:012d}-{uuid.uuid4().hex}"
-            merged = fold(self.read(touched), rows).withColumn(PART, self.part).hint("rebalance", PART)
+            merged = fold(self.read(touched), rows)
+            if PART not in merged.columns:
+                merged = merged.withColumn(PART, self.part).hint("rebalance", PART)
             merged.write.mode("errorifexists").partitionBy(PART).parquet(f"{self.path}/{name}")
             folders |= {part: f"{name}/{PART}={part}" for part in touched}
             fs, manifest = self._hadoop(f"{self.path}/_manifests/{name}")

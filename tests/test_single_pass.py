@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import random
+import threading
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadsense.operators import drift, evaluation, features, graph
 from roadsense.operators.cleaning import dedup_rows
 from roadsense.operators.iterate import RoundStore
-from roadsense.plans import model_jobs
+from roadsense.operators.model import ModelParams
+from roadsense.operators.versions import current_view, merge_versions
+from roadsense.plans import model_jobs, refresh_jobs
 from roadsense.sources.csv_exchange import read_csv, write_csv
 from roadsense.sources.tables import INCIDENT_LOG_SCHEMA
 
@@ -91,3 +95,12 @@ def test_whole_rows_are_dealt_out_before_copies_are_dropped(spark):
     steps = plan(dedup_rows(log.union(log)))
     assert steps.rindex("HashAggregate") < steps.index("Exchange")
     assert dedup_rows(log.union(log)).count() == 50
+
+
+def test_versions_are_merged_in_buckets_with_one_shuffle(spark):
+    log = made_up_log(spark, 50)
+    stored = merge_versions(None, log).checkpoint()
+    merged = merge_versions(stored, log, F.pmod(F.xxhash64("incident_id"), F.lit(4)))
+    assert plan(merged).count("Exchange") == 1
+    assert merged.where("part_of_key = pmod(xxhash64(incident_id), 4)").count() == 50
+    assert current_view(merged).exceptAll(current_view(stored)).isEmpty()
