@@ -104,3 +104,12 @@ def test_versions_are_merged_in_buckets_with_one_shuffle(spark):
     assert plan(merged).count("Exchange") == 1
     assert merged.where("part_of_key = pmod(xxhash64(incident_id), 4)").count() == 50
     assert current_view(merged).exceptAll(current_view(stored)).isEmpty()
+
+
+def test_components_are_joined_without_broadcasts(spark, monkeypatch):
+    plans, save = [], RoundStore.save
+    monkeypatch.setattr(RoundStore, "save", lambda self, df, *a: plans.append(plan(df)) or save(self, df, *a))
+    edges = spark.createDataFrame([("a", "b"), ("b", "c")], "src string, dst string")
+    found = graph.connected_components(spark.createDataFrame([("a",), ("b",), ("c",)], "junction string"), edges)
+    assert len(plans) > 2 and not any("Broadcast" in p for p in [*plans, plan(found)])
+    assert {tuple(r) for r in found.collect()} == {(j, "a", 3) for j in "abc"}
