@@ -113,3 +113,15 @@ def test_components_are_joined_without_broadcasts(spark, monkeypatch):
     found = graph.connected_components(spark.createDataFrame([("a",), ("b",), ("c",)], "junction string"), edges)
     assert len(plans) > 2 and not any("Broadcast" in p for p in [*plans, plan(found)])
     assert {tuple(r) for r in found.collect()} == {(j, "a", 3) for j in "abc"}
+
+
+def test_medians_take_two_passes(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def value(i):
+        seen.add(1)
+        return float(i)
+
+    assert features.exact_medians(spark.range(101).select(value("id").alias("v")), ["v"]) == {"v": 50.0}
+    assert seen.value == 202
