@@ -125,3 +125,10 @@ def test_medians_take_two_passes(spark):
 
     assert features.exact_medians(spark.range(101).select(value("id").alias("v")), ["v"]) == {"v": 50.0}
     assert seen.value == 202
+
+
+def test_monthly_models_are_trained_at_the_same_time(spark, odd, tmp_path, monkeypatch):
+    both, fit = threading.Barrier(2, timeout=100), refresh_jobs.closure.fit_closure_model
+    monkeypatch.setattr(refresh_jobs.closure, "fit_closure_model", lambda *a: both.wait() in (0, 1) and fit(*a))
+    found = refresh_jobs.monthly_model_retraining(spark, odd, str(tmp_path), ModelParams(max_iter=1, max_depth=1))
+    assert [r.model for r in found.collect()] == ["current", "retrained"]
