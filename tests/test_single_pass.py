@@ -132,3 +132,21 @@ def test_monthly_models_are_trained_at_the_same_time(spark, odd, tmp_path, monke
     monkeypatch.setattr(refresh_jobs.closure, "fit_closure_model", lambda *a: both.wait() in (0, 1) and fit(*a))
     found = refresh_jobs.monthly_model_retraining(spark, odd, str(tmp_path), ModelParams(max_iter=1, max_depth=1))
     assert [r.model for r in found.collect()] == ["current", "retrained"]
+
+
+def test_the_model_is_trained_while_routes_are_searched(spark, odd, tmp_path, monkeypatch):
+    begun, files = threading.Event(), []
+
+    def train(*_, split):
+        files.extend(split.inputFiles())
+        begun.set()
+        return None, None
+
+    def search(*_):
+        raise InterruptedError("training has begun" if begun.wait(100) else "no training")
+
+    monkeypatch.setattr(model_jobs, "closure_model", train)
+    monkeypatch.setattr(refresh_jobs.routing, "diversion_plans", search)
+    with pytest.raises(InterruptedError, match="training has begun"):
+        refresh_jobs.nightly_refresh(spark, odd, str(tmp_path))
+    assert files and all("/prepare_incidents/" in f for f in files)
