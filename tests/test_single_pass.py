@@ -150,3 +150,12 @@ def test_the_model_is_trained_while_routes_are_searched(spark, odd, tmp_path, mo
     with pytest.raises(InterruptedError, match="training has begun"):
         refresh_jobs.nightly_refresh(spark, odd, str(tmp_path))
     assert files and all("/prepare_incidents/" in f for f in files)
+
+
+def test_risk_scores_beside_feedback_read_few_columns(spark, odd, tmp_path, monkeypatch):
+    read, scores = [], model_jobs.risk.zone_risk_scores
+    monkeypatch.setattr(model_jobs, "closure_model", lambda *_: (None, None))
+    monkeypatch.setattr(model_jobs.closure, "score", lambda _, rows, name: rows.withColumn(name, F.lit(0.5)))
+    monkeypatch.setattr(model_jobs.risk, "zone_risk_scores", lambda rows: read.extend(rows.columns) or scores(rows))
+    assert model_jobs.feedback_learning_reports(spark, odd, f"{tmp_path}/out").count() > 0
+    assert "zone" in read and "description" not in read
